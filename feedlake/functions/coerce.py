@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedlake.functions import timestamps
+from feedlake.functions.json import let
 
 NUMERIC_TYPE = "decimal(38,9)"
 NUMERIC_SCALE = 9
@@ -33,6 +34,12 @@ class Cast:
     value: Column
     ok: Column
 
+    @staticmethod
+    def of(text: Column, body) -> "Cast":
+        """Bind ``text`` once; ``body(t)`` returns the typed value (null when refused)."""
+        res = let(text, lambda t: F.struct(body(t).alias("value"), t.isNotNull().alias("present")))
+        return Cast(res["value"], res["value"].isNotNull())
+
 
 def trim_controls(text: Column) -> Column:
     """Remove every leading and trailing character whose code point is at most U+0020."""
@@ -46,13 +53,12 @@ def to_string(text: Column) -> Cast:
 
 def to_boolean(text: Column) -> Cast:
     """BOOLEAN target: ``1`` or ``true`` in any letter case is true, all other text false."""
-    return Cast(F.when(text.isNotNull(), F.lower(text).isin("1", "true")), text.isNotNull())
+    return Cast.of(text, lambda t: F.when(t.isNotNull(), F.lower(t).isin("1", "true")))
 
 
 def to_integer(text: Column) -> Cast:
     """INTEGER target: optional sign and ASCII digits within the signed 64-bit range."""
-    value = F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
-    return Cast(value, value.isNotNull())
+    return Cast.of(text, lambda t: F.when(t.rlike(_INTEGER_TEXT), t.try_cast("bigint")))
 
 
 def to_numeric(text: Column) -> Cast:
@@ -63,38 +69,57 @@ def to_numeric(text: Column) -> Cast:
     surplus fraction digits are cut before the cast, so no rounding ever happens. A value
     that needs more than 29 integer digits is refused.
     """
+    return Cast.of(text, _numeric_value)
+
+
+def _numeric_value(text: Column) -> Column:
     m = _DECIMAL_TEXT
-    sign = F.regexp_extract(text, m, 1)
-    int_part = F.regexp_extract(text, m, 2)
-    frac_part = F.regexp_extract(text, m, 3)
-    exp_text = F.regexp_extract(text, m, 4)
-    well_formed = text.rlike(m) & ((F.length(int_part) + F.length(frac_part)) > 0)
+    parts = F.struct(
+        F.regexp_extract(text, m, 1).alias("sign"),
+        F.regexp_extract(text, m, 2).alias("int_part"),
+        F.regexp_extract(text, m, 3).alias("frac_part"),
+        F.regexp_extract(text, m, 4).alias("exp_text"),
+        text.rlike(m).alias("matches"),
+    )
+    return let(parts, _numeric_from_parts)
+
+
+def _numeric_from_parts(p: Column) -> Column:
+    int_part, frac_part, exp_text = p["int_part"], p["frac_part"], p["exp_text"]
+    well_formed = p["matches"] & ((F.length(int_part) + F.length(frac_part)) > 0)
     exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int"))
     digits = F.concat(int_part, frac_part)
-    all_zero = ~digits.rlike("[1-9]")
     # Position of the decimal point within ``digits`` after applying the exponent.
     point = F.length(int_part) + exponent
-    n = F.length(digits)
-    clamped = F.greatest(F.least(point, F.lit(_SHIFT_LIMIT)), F.lit(-_SHIFT_LIMIT))
-    whole = (
-        F.when(clamped <= 0, F.lit("0"))
-        .when(clamped >= n, F.concat(digits, F.repeat(F.lit("0"), clamped - n)))
-        .otherwise(F.substring(digits, F.lit(1), clamped))
+    shape = F.struct(
+        well_formed.alias("ok"), exponent.isNull().alias("exp_bad"), digits.alias("digits"),
+        point.alias("point"), (~digits.rlike("[1-9]")).alias("all_zero"), p["sign"].alias("sign"),
     )
-    fraction = (
-        F.when(clamped <= 0, F.concat(F.repeat(F.lit("0"), -clamped), digits))
-        .when(clamped >= n, F.lit(""))
-        .otherwise(F.substring(digits, clamped + 1, n))
-    )
-    cut = F.substring(F.concat(fraction, F.lit("0" * NUMERIC_SCALE)), F.lit(1), F.lit(NUMERIC_SCALE))
-    shifted = F.concat(sign, whole, F.lit("."), cut)
-    value = (
-        F.when(~well_formed | exponent.isNull(), F.lit(None).cast(NUMERIC_TYPE))
-        .when(all_zero, F.lit(0).cast(NUMERIC_TYPE))
-        .when(point > _SHIFT_LIMIT, F.lit(None).cast(NUMERIC_TYPE))
-        .otherwise(shifted.try_cast(NUMERIC_TYPE))
-    )
-    return Cast(value, value.isNotNull())
+
+    def build(s):
+        digits, point = s["digits"], s["point"]
+        n = F.length(digits)
+        clamped = F.greatest(F.least(point, F.lit(_SHIFT_LIMIT)), F.lit(-_SHIFT_LIMIT))
+        whole = (
+            F.when(clamped <= 0, F.lit("0"))
+            .when(clamped >= n, F.concat(digits, F.repeat(F.lit("0"), clamped - n)))
+            .otherwise(F.substring(digits, F.lit(1), clamped))
+        )
+        fraction = (
+            F.when(clamped <= 0, F.concat(F.repeat(F.lit("0"), -clamped), digits))
+            .when(clamped >= n, F.lit(""))
+            .otherwise(F.substring(digits, clamped + 1, n))
+        )
+        cut = F.substring(F.concat(fraction, F.lit("0" * NUMERIC_SCALE)), F.lit(1), F.lit(NUMERIC_SCALE))
+        shifted = F.concat(s["sign"], whole, F.lit("."), cut)
+        return (
+            F.when(~s["ok"] | s["exp_bad"], F.lit(None).cast(NUMERIC_TYPE))
+            .when(s["all_zero"], F.lit(0).cast(NUMERIC_TYPE))
+            .when(point > _SHIFT_LIMIT, F.lit(None).cast(NUMERIC_TYPE))
+            .otherwise(shifted.try_cast(NUMERIC_TYPE))
+        )
+
+    return let(shape, build)
 
 
 def to_float(text: Column) -> Cast:
@@ -104,7 +129,10 @@ def to_float(text: Column) -> Cast:
     ``d`` or ``D`` and the words ``NaN`` and ``Infinity`` (signed). ``19.99`` gives 19.99,
     not the widened 19.9899997..., and values beyond the float range give infinity.
     """
-    t = trim_controls(text)
+    return Cast.of(text, lambda raw: let(trim_controls(raw), _float_value))
+
+
+def _float_value(t: Column) -> Column:
     accepted = t.rlike(_FLOAT_TEXT)
     unsigned = F.regexp_replace(t, "^[+-]", "")
     negative = t.startswith("-")
@@ -113,20 +141,17 @@ def to_float(text: Column) -> Cast:
         .when(unsigned == "Infinity", F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
     )
     as_float = F.regexp_replace(t, "[fFdD]$", "").try_cast("float")
-    value = F.when(accepted, F.coalesce(special, as_float.cast("string").try_cast("double")))
-    return Cast(value, value.isNotNull())
+    return F.when(accepted, F.coalesce(special, as_float.cast("string").try_cast("double")))
 
 
 def to_timestamp(text: Column, sentinel: str | None = "every_1970") -> Cast:
     """TIMESTAMP target: mixed-format text to a UTC instant (see ``timestamps``)."""
-    value = timestamps.coerce_timestamp(text, sentinel)
-    return Cast(value, value.isNotNull())
+    return Cast.of(text, lambda t: timestamps.coerce_timestamp(t, sentinel))
 
 
 def to_date(text: Column, sentinel: str | None = "every_1970") -> Cast:
     """DATE target: the UTC date of the mixed-format instant."""
-    value = timestamps.coerce_date(text, sentinel)
-    return Cast(value, value.isNotNull())
+    return Cast.of(text, lambda t: timestamps.coerce_date(t, sentinel))
 
 
 # Spark type text of each target type name; any other name is carried as unchecked text.

@@ -97,6 +97,15 @@ def as_array(v: Column) -> Column:
     return v.try_cast(ARRAY)
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Keeps plans small when an intermediate result is used several times: the expression
+    appears once in the plan instead of once per use.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def is_present(v: Column) -> Column:
     """True when the member exists (its value may be JSON null)."""
     return v.isNotNull()
@@ -125,8 +134,10 @@ def text_of(v: Column) -> Column:
 
     Null for a missing member, JSON null, an object or an array.
     """
-    s = F.when(is_primitive(v), v.try_cast("string"))
-    return F.when(s.startswith(NUMBER_MARK), F.substring(s, 2, 1 << 30)).otherwise(s)
+    def unmark(s):
+        return F.when(s.startswith(NUMBER_MARK), F.substring(s, 2, 1 << 30)).otherwise(s)
+
+    return let(v, lambda x: let(F.when(is_primitive(x), x.try_cast("string")), unmark))
 
 
 def is_number(v: Column) -> Column:

@@ -28,6 +28,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedlake.functions.json import let
+
 # The accepted date-time patterns, in the order they are tried (first prefix match wins).
 TIMESTAMP_PATTERNS = [
     "yyyy-MM-dd'T'HH24:mm:ss.SSS'Z'",
@@ -160,15 +162,6 @@ def _first(conditions: list[tuple[int, Column]]) -> Column:
     return out.otherwise(F.lit(0))
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
-
-    Keeps plans small when an intermediate result is used many times: the expression
-    appears once in the tree instead of once per use.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _parse_struct(text: Column) -> Column:
     """STRUCT<instant TIMESTAMP, pattern INT> of one text (see ``parse_mixed``)."""
 
