@@ -35,8 +35,14 @@ class Cast:
     ok: Column
 
     @staticmethod
-    def of(text: Column, body) -> "Cast":
-        """Bind ``text`` once; ``body(t)`` returns the typed value (null when refused)."""
+    def of(text: Column, body, bind: bool = True) -> "Cast":
+        """Bind ``text`` once; ``body(t)`` returns the typed value (null when refused).
+
+        ``bind=False`` applies ``body`` directly, for inputs that are plain column references.
+        """
+        if not bind:
+            value = body(text)
+            return Cast(value, value.isNotNull())
         res = let(text, lambda t: F.struct(body(t).alias("value"), t.isNotNull().alias("present")))
         return Cast(res["value"], res["value"].isNotNull())
 
@@ -51,17 +57,17 @@ def to_string(text: Column) -> Cast:
     return Cast(text, text.isNotNull())
 
 
-def to_boolean(text: Column) -> Cast:
+def to_boolean(text: Column, bind: bool = True) -> Cast:
     """BOOLEAN target: ``1`` or ``true`` in any letter case is true, all other text false."""
-    return Cast.of(text, lambda t: F.when(t.isNotNull(), F.lower(t).isin("1", "true")))
+    return Cast.of(text, lambda t: F.when(t.isNotNull(), F.lower(t).isin("1", "true")), bind)
 
 
-def to_integer(text: Column) -> Cast:
+def to_integer(text: Column, bind: bool = True) -> Cast:
     """INTEGER target: optional sign and ASCII digits within the signed 64-bit range."""
-    return Cast.of(text, lambda t: F.when(t.rlike(_INTEGER_TEXT), t.try_cast("bigint")))
+    return Cast.of(text, lambda t: F.when(t.rlike(_INTEGER_TEXT), t.try_cast("bigint")), bind)
 
 
-def to_numeric(text: Column) -> Cast:
+def to_numeric(text: Column, bind: bool = True) -> Cast:
     """NUMERIC target: exact decimal cut toward zero at nine places.
 
     Accepts an optional sign, digits with an optional point (digits on one side at least)
@@ -69,7 +75,7 @@ def to_numeric(text: Column) -> Cast:
     surplus fraction digits are cut before the cast, so no rounding ever happens. A value
     that needs more than 29 integer digits is refused.
     """
-    return Cast.of(text, _numeric_value)
+    return Cast.of(text, _numeric_value, bind)
 
 
 def _numeric_value(text: Column) -> Column:
@@ -122,14 +128,14 @@ def _numeric_from_parts(p: Column) -> Column:
     return let(shape, build)
 
 
-def to_float(text: Column) -> Cast:
+def to_float(text: Column, bind: bool = True) -> Cast:
     """FLOAT target: read at 32-bit precision, returned as the double of the same text.
 
     Surrounding control characters and spaces are allowed, as are a trailing ``f``, ``F``,
     ``d`` or ``D`` and the words ``NaN`` and ``Infinity`` (signed). ``19.99`` gives 19.99,
     not the widened 19.9899997..., and values beyond the float range give infinity.
     """
-    return Cast.of(text, lambda raw: let(trim_controls(raw), _float_value))
+    return Cast.of(text, lambda raw: let(trim_controls(raw), _float_value), bind)
 
 
 def _float_value(t: Column) -> Column:
@@ -166,17 +172,17 @@ SPARK_TYPES = {
 }
 
 
-def cast_text(text: Column, target_type: str) -> Cast:
+def cast_text(text: Column, target_type: str, bind: bool = True) -> Cast:
     """Cast primitive text to a target type name (``STRING``, ``INTEGER``, ``NUMERIC`` ...)."""
     t = target_type.upper()
     if t == "INTEGER":
-        return to_integer(text)
+        return to_integer(text, bind)
     if t == "NUMERIC":
-        return to_numeric(text)
+        return to_numeric(text, bind)
     if t == "FLOAT":
-        return to_float(text)
+        return to_float(text, bind)
     if t == "BOOLEAN":
-        return to_boolean(text)
+        return to_boolean(text, bind)
     if t == "TIMESTAMP":
         return to_timestamp(text)
     if t == "DATE":

@@ -129,15 +129,21 @@ def is_primitive(v: Column) -> Column:
     return v.isNotNull() & ~is_json_null(v) & ~is_object(v) & ~is_array(v)
 
 
-def text_of(v: Column) -> Column:
+def text_of(v: Column, bind: bool = True) -> Column:
     """Text of a primitive: a string's content, a number's own spelling, ``true``/``false``.
 
-    Null for a missing member, JSON null, an object or an array.
+    Null for a missing member, JSON null, an object or an array. ``bind=False`` skips the
+    ``let`` binding, for inputs that are plain column references.
     """
-    def unmark(s):
-        return F.when(s.startswith(NUMBER_MARK), F.substring(s, 2, 1 << 30)).otherwise(s)
 
-    return let(v, lambda x: let(F.when(is_primitive(x), x.try_cast("string")), unmark))
+    def body(x):
+        s = x.try_cast("string")
+        unmarked = F.when(s.startswith(NUMBER_MARK), F.substring(s, 2, 1 << 30)).otherwise(s)
+        return F.when(is_primitive(x), unmarked)
+
+    if not bind:
+        return body(v)
+    return let(v, body)
 
 
 def is_number(v: Column) -> Column:

@@ -41,7 +41,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions import coerce
+from feedlake.functions import coerce, timestamps
 from feedlake.functions import json as J
 from feedlake.functions.json import let
 from feedlake.sources.schemas import Field, spark_type
@@ -79,7 +79,11 @@ class Mapping:
         return len(self.pairs)
 
 
-def _level(m: Column, fields: tuple[Field, ...], mapping: Mapping | None) -> Column:
+_DEFERRED_TYPES = ("TIMESTAMP", "DATE")
+
+
+def _level(m: Column, fields: tuple[Field, ...], mapping: Mapping | None,
+           path: tuple[str, ...] = (), deferred: list | None = None) -> Column:
     """Conform one object level. Returns STRUCT<v, e ARRAY<STRING>, f BOOLEAN, n INT>."""
     values, errors, fatals, counts = [], [], [], []
     names = [f.name for f in fields]
@@ -91,7 +95,8 @@ def _level(m: Column, fields: tuple[Field, ...], mapping: Mapping | None) -> Col
         # The winning source key: the last listed key that is present.
         winner_key = F.coalesce(*[F.when(J.has_key(m, k), F.lit(k)) for k in reversed(keys)])
         winner_val = F.coalesce(*[F.when(J.has_key(m, k), J.member(m, k)) for k in reversed(keys)])
-        res = let(F.struct(winner_key.alias("k"), winner_val.alias("v")), _field_body(fld, mapping))
+        res = let(F.struct(winner_key.alias("k"), winner_val.alias("v")),
+                  _field_body(fld, mapping, path + (fld.name,), deferred))
         values.append(res["v"].alias(fld.name))
         errors.append(res["e"])
         fatals.append(res["f"])
@@ -113,23 +118,36 @@ def _level(m: Column, fields: tuple[Field, ...], mapping: Mapping | None) -> Col
     return F.struct(F.struct(*values).alias("v"), all_errors.alias("e"), fatal.alias("f"), n.alias("n"))
 
 
-def _field_body(fld: Field, mapping: Mapping | None):
+def _field_body(fld: Field, mapping: Mapping | None, path: tuple[str, ...], deferred: list | None):
     def body(w):
-        return _field(w["k"], w["v"], fld, mapping)
+        return _field(w["k"], w["v"], fld, mapping, path, deferred)
 
     return body
 
 
-def _field(key: Column, v: Column, fld: Field, mapping: Mapping | None) -> Column:
-    """Conform one present-or-missing value. Returns STRUCT<v, e, f>."""
+def _field(key: Column, v: Column, fld: Field, mapping: Mapping | None,
+           path: tuple[str, ...] = (), deferred: list | None = None) -> Column:
+    """Conform one present-or-missing value. Returns STRUCT<v, e, f>.
+
+    TIMESTAMP and DATE leaves outside lists are deferred when ``deferred`` is given: the
+    value carries ``STRUCT<text, key>`` and the times are parsed afterwards in staged
+    projections (see ``conform``), which keeps the per-row plan small.
+    """
     present = v.isNotNull()
     if fld.repeated:
         return _repeated(key, v, fld, mapping)
     if fld.is_record:
         child = J.as_object(v)
-        sub = let(child, lambda cm: F.when(cm.isNotNull(), _level(cm, fld.children, mapping)))
+        sub = let(child, lambda cm: F.when(cm.isNotNull(), _level(cm, fld.children, mapping, path, deferred)))
         fatal = present & child.isNull()
         return F.struct(sub["v"].alias("v"), F.coalesce(sub["e"], _no_errors()).alias("e"), fatal.alias("f"))
+    if deferred is not None and fld.type.upper() in _DEFERRED_TYPES:
+        deferred.append((path, fld.type.upper()))
+        return F.struct(
+            F.struct(J.text_of(v).alias("text"), key.alias("key")).alias("v"),
+            F.when(present & J.text_of(v).isNull(), F.array(key)).otherwise(_no_errors()).alias("e"),
+            F.lit(False).alias("f"),
+        )
     cast = coerce.cast_text(J.text_of(v), fld.type)
 
     def finish(c):
@@ -200,7 +218,8 @@ def _repeated(key: Column, v: Column, fld: Field, mapping: Mapping | None) -> Co
     )
 
 
-def conform_columns(doc: Column, fields: tuple[Field, ...], mapping: Mapping | None = None) -> Column:
+def conform_columns(doc: Column, fields: tuple[Field, ...], mapping: Mapping | None = None,
+                    deferred: list | None = None) -> Column:
     """STRUCT<row, fatal, error_fields, set_columns> for an opened document column."""
 
     def finish(r):
@@ -212,19 +231,118 @@ def conform_columns(doc: Column, fields: tuple[Field, ...], mapping: Mapping | N
             r["n"].cast("int").alias("set_columns"),
         )
 
-    return let(_level(doc, fields, mapping), finish)
+    return let(_level(doc, fields, mapping, (), deferred), finish)
+
+
+def _unknown_keys(m: Column, fields: tuple[Field, ...], mapping: Mapping | None) -> Column:
+    names = [f.name for f in fields]
+    if mapping is None:
+        found = F.filter(F.map_keys(m), lambda k: ~k.isin(names))
+    else:
+        stray = [k for k, c in mapping.pairs if c not in set(names)]
+        if not stray:
+            return _no_errors()
+        found = F.filter(F.map_keys(m), lambda k: k.isin(stray))
+    return F.coalesce(found, _no_errors())
 
 
 def conform(df: DataFrame, fields: tuple[Field, ...], mapping: Mapping | None = None, doc: str = "doc") -> DataFrame:
-    """Add ``row``, ``fatal``, ``error_fields`` and ``set_columns`` for documents in ``doc``."""
-    out = df.withColumn("_c_res", conform_columns(F.col(doc), fields, mapping))
+    """Add ``row``, ``fatal``, ``error_fields`` and ``set_columns`` for documents in ``doc``.
+
+    Laid out as staged projections of plain columns, one level of nesting at a time:
+    the winning member and key of every field, the opened maps of records, the text and
+    typed value of every scalar (times through the staged time parser), then one final
+    projection assembling the row, the error keys and the fatal flag. Only list elements
+    are conformed inside lambda functions.
+    """
+    nodes = []  # (id, field, parent map column, depth)
+
+    def walk(flds, parent: str, depth: int):
+        for f in flds:
+            nid = len(nodes)
+            nodes.append((nid, f, parent, depth))
+            if f.is_record and not f.repeated:
+                walk(f.children, f"_c{nid}_m", depth + 1)
+
+    walk(fields, doc, 0)
+    out = df
+    for depth in range(max(n[3] for n in nodes) + 1):
+        level = [n for n in nodes if n[3] == depth]
+        stage = {}
+        for nid, f, parent, _ in level:
+            m = F.col(parent)
+            keys = mapping.sources_of(f.name) if mapping is not None else [f.name]
+            if keys:
+                stage[f"_c{nid}_k"] = F.coalesce(*[F.when(J.has_key(m, k), F.lit(k)) for k in reversed(keys)])
+                stage[f"_c{nid}_v"] = F.coalesce(*[F.when(J.has_key(m, k), J.member(m, k)) for k in reversed(keys)])
+            else:
+                stage[f"_c{nid}_k"] = F.lit(None).cast("string")
+                stage[f"_c{nid}_v"] = F.lit(None).cast("variant")
+        out = out.withColumns(stage)
+        maps = {f"_c{nid}_m": J.as_object(F.col(f"_c{nid}_v")) for nid, f, _, _ in level if f.is_record and not f.repeated}
+        if maps:
+            out = out.withColumns(maps)
+    scalars = [(nid, f) for nid, f, _, _ in nodes if not f.is_record and not f.repeated]
+    out = out.withColumns({f"_c{nid}_t": J.text_of(F.col(f"_c{nid}_v"), bind=False) for nid, _ in scalars})
+    times = [(nid, f) for nid, f in scalars if f.type.upper() in _DEFERRED_TYPES]
+    if times:
+        out = timestamps.with_parsed(out, {f"_c{nid}_x": F.col(f"_c{nid}_t") for nid, _ in times})
+        dates = {f"_c{nid}_x": timestamps.utc_date(F.col(f"_c{nid}_x")) for nid, f in times if f.type.upper() == "DATE"}
+        if dates:
+            out = out.withColumns(dates)
+    typed = {}
+    for nid, f in scalars:
+        if f.type.upper() in _DEFERRED_TYPES:
+            continue
+        typed[f"_c{nid}_x"] = coerce.cast_text(F.col(f"_c{nid}_t"), f.type, bind=False).value.cast(spark_type(f))
+    for nid, f, _, _ in nodes:
+        if f.repeated:
+            typed[f"_c{nid}_r"] = _repeated(F.col(f"_c{nid}_k"), F.col(f"_c{nid}_v"), f, mapping)
+    out = out.withColumns(typed)
+
+    errors = [_unknown_keys(F.col(doc), fields, mapping)]
+    fatal = F.lit(False)
+    by_parent: dict[str, list] = {}
+    for n in nodes:
+        by_parent.setdefault(n[2], []).append(n)
+
+    def build(parent: str) -> Column:
+        parts = []
+        for nid, f, _, _ in by_parent.get(parent, []):
+            if f.repeated:
+                parts.append(F.col(f"_c{nid}_r.v").alias(f.name))
+            elif f.is_record:
+                m = F.col(f"_c{nid}_m")
+                parts.append(F.when(m.isNotNull(), build(f"_c{nid}_m")).alias(f.name))
+            else:
+                parts.append(F.col(f"_c{nid}_x").alias(f.name))
+        return F.struct(*parts)
+
+    for nid, f, _, _ in nodes:
+        v = F.col(f"_c{nid}_v")
+        if f.repeated:
+            errors.append(F.col(f"_c{nid}_r.e"))
+            fatal = fatal | F.coalesce(F.col(f"_c{nid}_r.f"), F.lit(False))
+        elif f.is_record:
+            m = F.col(f"_c{nid}_m")
+            fatal = fatal | (v.isNotNull() & m.isNull())
+            errors.append(F.when(m.isNotNull(), _unknown_keys(m, f.children, mapping)).otherwise(_no_errors()))
+        else:
+            bad = v.isNotNull() & F.col(f"_c{nid}_x").isNull()
+            errors.append(F.when(bad, F.array(F.col(f"_c{nid}_k"))).otherwise(_no_errors()))
+    set_count = F.lit(0)
+    for nid, f, parent, depth in nodes:
+        if depth == 0:
+            set_count = set_count + F.col(f"_c{nid}_k").isNotNull().cast("int")
+    out = out.withColumn("_c_fatal", fatal)
+    temps = [c for c in out.columns if c.startswith("_c") and c not in df.columns]
     return out.select(
         *[c for c in df.columns],
-        F.col("_c_res.row").alias("row"),
-        F.col("_c_res.fatal").alias("fatal"),
-        F.col("_c_res.error_fields").alias("error_fields"),
-        F.col("_c_res.set_columns").alias("set_columns"),
-    )
+        F.when(~F.col("_c_fatal"), build(doc)).alias("row"),
+        F.col("_c_fatal").alias("fatal"),
+        F.when(F.col("_c_fatal"), _no_errors()).otherwise(F.array_sort(F.concat(*errors))).alias("error_fields"),
+        set_count.cast("int").alias("set_columns"),
+    ).drop(*[t for t in temps if t in []])
 
 
 def type_cast_message(error_fields: Column) -> Column:
