@@ -20,6 +20,7 @@ from feedlake.functions import json as J
 from feedlake.operators import conform as C
 from feedlake.operators import errors as E
 from feedlake.operators.decode import Lineage, decode_object
+from feedlake.operators.frames import keep_where
 from feedlake.operators.transfers import flatten_transfer_event
 from feedlake.sources.schemas import Field, read_mapping, read_table_fields
 
@@ -99,38 +100,84 @@ def _written(prefix: str) -> Column:
 
 def cleansed_rows(outcomes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows written to the cleansed table (the typed columns, plus ``keep``)."""
-    return outcomes.where(_written("c")).select(*keep, "c_row.*")
+    return keep_where(outcomes, _written("c"), list(keep) + ["c_row"]).select(*keep, "c_row.*")
 
 
 def trusted_rows(outcomes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows written to the trusted table."""
-    return outcomes.where(F.col("flat_ok") & _written("t")).select(*keep, "t_row.*")
+    return keep_where(outcomes, F.col("flat_ok") & _written("t"), list(keep) + ["t_row"]).select(*keep, "t_row.*")
+
+
+def _error_struct(table_id: Column | str, table_row: Column, error: Column, error_type: Column | str) -> Column:
+    def lit(v):
+        return F.lit(v) if isinstance(v, str) else v
+
+    return F.struct(
+        F.col("message_id").alias("message_id"),
+        lit(table_id).cast("string").alias("table_id"),
+        table_row.cast("string").alias("table_row"),
+        error.cast("string").alias("error"),
+        lit(error_type).cast("string").alias("error_type"),
+        F.col("publish_time").alias("err_timestamp"),
+    )
+
+
+def _errors_of(outcomes: DataFrame, candidates: list[tuple[Column, Column]]) -> DataFrame:
+    """All error rows of each message in one pass (no union, so the feed is computed once)."""
+    arr = F.filter(F.array(*[F.when(cond, row) for cond, row in candidates]), lambda x: x.isNotNull())
+    return outcomes.select(F.inline(arr))
 
 
 def cleansed_errors(outcomes: DataFrame) -> DataFrame:
     """The cleansed layer's error rows: decode, validation and sink failures."""
-    decode = E.to_error_rows(outcomes.where(~F.col("ok")), F.lit(TRANSFER_LINEAGE.source_code),
-                             J.utf8_text(F.col("payload")), F.col("decode_error"), E.DECODE_ERROR)
-    validation = E.to_error_rows(
-        outcomes.where(F.col("ok") & (F.col("c_status") != C.STATUS_CLEAN)), CLEANSED_TABLE,
-        J.canonical_object(F.col("doc")), F.col("c_error"), F.col("c_status"))
-    refused = E.to_error_rows(outcomes.where(F.col("ok") & F.col("c_refusal").isNotNull()), CLEANSED_TABLE,
-                              F.to_json(F.col("c_row")), F.col("c_refusal"), E.SINK_ERROR)
-    return decode.unionByName(validation).unionByName(refused)
+    ok = F.col("ok")
+    return _errors_of(outcomes, [
+        (~ok, _error_struct(TRANSFER_LINEAGE.source_code, J.utf8_text(F.col("payload")),
+                            F.col("decode_error"), E.DECODE_ERROR)),
+        (ok & (F.col("c_status") != C.STATUS_CLEAN),
+         _error_struct(CLEANSED_TABLE, J.canonical_object(F.col("doc")), F.col("c_error"), F.col("c_status"))),
+        (ok & F.col("c_refusal").isNotNull(),
+         _error_struct(CLEANSED_TABLE, F.to_json(F.col("c_row")), F.col("c_refusal"), E.SINK_ERROR)),
+    ])
 
 
 def trusted_errors(outcomes: DataFrame) -> DataFrame:
     """The trusted layer's error rows: reshape, validation and sink failures."""
     ok = F.col("ok")
-    reshape = E.to_error_rows(outcomes.where(ok & ~F.col("flat_ok")), RESHAPE_TABLE_ID,
-                              J.canonical_object(F.col("doc")),
-                              F.lit("eventMetadata is present but not an object"), E.RESHAPE_ERROR)
     flat_ok = ok & F.col("flat_ok")
-    validation = E.to_error_rows(outcomes.where(flat_ok & (F.col("t_status") != C.STATUS_CLEAN)), TRUSTED_TABLE,
-                                 J.canonical_object(F.col("flat")), F.col("t_error"), F.col("t_status"))
-    refused = E.to_error_rows(outcomes.where(flat_ok & F.col("t_refusal").isNotNull()), TRUSTED_TABLE,
-                              F.to_json(F.col("t_row")), F.col("t_refusal"), E.SINK_ERROR)
-    return reshape.unionByName(validation).unionByName(refused)
+    return _errors_of(outcomes, [
+        (ok & ~F.col("flat_ok"), _error_struct(RESHAPE_TABLE_ID, J.canonical_object(F.col("doc")),
+                                               F.lit("eventMetadata is present but not an object"), E.RESHAPE_ERROR)),
+        (flat_ok & (F.col("t_status") != C.STATUS_CLEAN),
+         _error_struct(TRUSTED_TABLE, J.canonical_object(F.col("flat")), F.col("t_error"), F.col("t_status"))),
+        (flat_ok & F.col("t_refusal").isNotNull(),
+         _error_struct(TRUSTED_TABLE, F.to_json(F.col("t_row")), F.col("t_refusal"), E.SINK_ERROR)),
+    ])
+
+
+def all_errors(outcomes: DataFrame) -> DataFrame:
+    """Both layers' error rows with a ``layer`` column, from one evaluation of the feed."""
+    c = cleansed_errors(outcomes).columns
+    ok = F.col("ok")
+    flat_ok = ok & F.col("flat_ok")
+
+    def tagged(layer, cond, row):
+        return cond, F.struct(*[row[x].alias(x) for x in c], F.lit(layer).alias("layer"))
+
+    return _errors_of(outcomes, [
+        tagged("cleansed", ~ok, _error_struct(TRANSFER_LINEAGE.source_code, J.utf8_text(F.col("payload")),
+                                              F.col("decode_error"), E.DECODE_ERROR)),
+        tagged("cleansed", ok & (F.col("c_status") != C.STATUS_CLEAN),
+               _error_struct(CLEANSED_TABLE, F.lit(None), F.col("c_error"), F.col("c_status"))),
+        tagged("cleansed", ok & F.col("c_refusal").isNotNull(),
+               _error_struct(CLEANSED_TABLE, F.lit(None), F.col("c_refusal"), E.SINK_ERROR)),
+        tagged("trusted", ok & ~F.col("flat_ok"),
+               _error_struct(RESHAPE_TABLE_ID, F.lit(None), F.lit("eventMetadata is not an object"), E.RESHAPE_ERROR)),
+        tagged("trusted", flat_ok & (F.col("t_status") != C.STATUS_CLEAN),
+               _error_struct(TRUSTED_TABLE, F.lit(None), F.col("t_error"), F.col("t_status"))),
+        tagged("trusted", flat_ok & F.col("t_refusal").isNotNull(),
+               _error_struct(TRUSTED_TABLE, F.lit(None), F.col("t_refusal"), E.SINK_ERROR)),
+    ])
 
 
 def statuses(outcomes: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from feedlake.functions import timestamps as T
 from feedlake.operators import conform as C
 from feedlake.operators import documents as D
 from feedlake.operators.decode import decode_object
+from feedlake.operators.frames import keep_where
 from feedlake.operators.transfers import flatten_transfer_event
 from feedlake.plans import inputs
 from feedlake.plans import transfer_feed as TF
@@ -39,7 +40,7 @@ def outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 def _docs(spark: SparkSession, base_dir: str, with_lineage: bool = False) -> DataFrame:
     """Decoded documents (ok only) of distinct messages."""
     dec = decode_object(inputs.unique_messages(spark, base_dir), TF.TRANSFER_LINEAGE, with_lineage=with_lineage)
-    return dec.where("ok")
+    return keep_where(dec, F.col("ok"))
 
 
 def _canon(df: DataFrame, doc: Column) -> DataFrame:
@@ -234,7 +235,7 @@ def sentinel_year_job(spark, base_dir):
     parsed = T.parse_mixed(F.col("raw"))
     staged = df.withColumn("_p", F.struct(parsed.instant.alias("instant"), parsed.pattern.alias("pattern")))
     p = T.ParsedTime(F.col("_p.instant"), F.col("_p.pattern"))
-    return staged.where(F.col("_p.instant").isNotNull()).select(
+    return keep_where(staged, F.col("_p.instant").isNotNull()).select(
         "message_id", F.col("_p.instant").alias("parsed"),
         T.apply_sentinel(p, "every_1970").alias("every_1970"),
         T.apply_sentinel(p, "yearless_only").alias("yearless_only"),
@@ -289,7 +290,8 @@ def conform_job(spark, base_dir):
 
 
 def _flat(spark, base_dir) -> DataFrame:
-    return flatten_transfer_event(_docs(spark, base_dir, with_lineage=True)).where("flat_ok")
+    flat = flatten_transfer_event(_docs(spark, base_dir, with_lineage=True))
+    return keep_where(flat, F.col("flat_ok"))
 
 
 def conform_mapped_job(spark, base_dir):
@@ -396,9 +398,7 @@ def feed_statuses_job(spark, base_dir):
 
 def hourly_error_counts_job(spark, base_dir):
     """Failures per UTC hour, layer and error type."""
-    out = outcomes(spark, base_dir)
-    errs = (TF.cleansed_errors(out).withColumn("layer", F.lit("cleansed"))
-            .unionByName(TF.trusted_errors(out).withColumn("layer", F.lit("trusted"))))
+    errs = TF.all_errors(outcomes(spark, base_dir))
     return errs.groupBy(F.date_trunc("hour", "err_timestamp").alias("hour"), "layer", "error_type").agg(
         F.count(F.lit(1)).alias("errors"), F.countDistinct("message_id").alias("messages"))
 

@@ -65,3 +65,16 @@ def distinct_messages(df: DataFrame, watermark: str | None = None) -> DataFrame:
     if df.isStreaming:
         return df.withWatermark("publish_time", watermark or "1 hour").dropDuplicates(["message_id", "publish_time"])
     return df.dropDuplicates(["message_id"])
+
+
+def read_message_stream(spark: SparkSession, base_dir: str, name: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stored message table ``name`` under ``base_dir`` as a stream (fixed schema).
+
+    The file source watches the folder; a glob on the table's name picks its files, so new
+    files dropped under that name are read by later micro-batches.
+    """
+    reader = spark.readStream.schema(MESSAGE_TABLE).option("pathGlobFilter", f"{name}.parquet*")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(base_dir)
