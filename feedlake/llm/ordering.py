@@ -32,8 +32,7 @@ def with_positions(df: DataFrame, part: list[str], order: list, name: str) -> Da
     whole = Window.partitionBy(*group)
     starts = counts.select(*part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"), F.sum("_n").over(whole).alias(f"{name}_total"))
     inside = F.row_number().over(Window.partitionBy(*part).orderBy(*order)) - 1
-    same = [df[c].eqNullSafe(starts[c]) for c in part]
     joined = df.withColumn(name, inside)
     same = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in part]
     joined = joined.alias("l").join(starts.alias("r"), same)
-    return joined.select("l.*", f"r._start", f"r.{name}_total").withColumn(name, F.col(name) + F.col("_start")).drop("_start")
+    return joined.select("l.*", "r._start", f"r.{name}_total").withColumn(name, F.col(name) + F.col("_start")).drop("_start")

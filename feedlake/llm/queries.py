@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlake.llm import jaccard
+from feedlake.llm import bpe, jaccard, quality, secrets, sharding, urls
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -14,3 +17,51 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles, to keep one of each."""
     return jaccard.similarity_groups(_table(spark, base_dir, "documents"), size=3, percent=90)
+
+
+def mixed_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eight shards of the corpus with equal row counts, each with the whole corpus's mixture of sources."""
+    sizes = _table(spark, base_dir, "documents").select(
+        "doc_id", "source", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    return sharding.interleaved_shards(sizes, 8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def byte_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Byte-level token ids of every document, decoded again, as counts and digests that can be compared."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    tokens = bpe.encode(_table(spark, base_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+    return bpe.decode(tokens, ranks).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document: counts of each strong kind, and all spans with their linked weak parts."""
+    found = secrets.find_secrets(_table(spark, base_dir, "documents"))
+    strong = ", ".join(f"'{kind}'" for kind in secrets.STRONG)
+    found = found.withColumn("strong", F.expr(f"filter(spans, s -> s.kind IN ({strong}))"))
+    line = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    return found.select(
+        "doc_id", *(F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in secrets.STRONG),
+        F.sha2(F.expr(line.format("strong")), 256).alias("base_sha256"), F.expr(line.format("spans")).alias("spans"))
+
+
+# Sites whose pages are kept or left out; the longest rule that fits a URL decides.
+SITE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+              ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each crawled page's address may enter the corpus, and the rule that says so."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return urls.filter_urls(_table(spark, base_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document; a third of the ids is never trained on, to measure the model."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = quality.train(docs, _table(spark, base_dir, "labels").where(~held_out))
+    return quality.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
