@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.components import connected_components
+from feedlake.llm.prefilter import likely_in
 from feedlake.llm.words import mix, split_words, window_hashes
 
 FREQUENCY_BITS = 16  # shingles are counted in this many groups by hash, whatever the size of the corpus
@@ -163,7 +164,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
     """The pairs `(a, b)` whose whole texts are similar enough."""
     pairs = pairs.checkpoint()
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"), "a", "b")
-    texts = docs.join(ends, "doc_id").groupBy("a", "b").agg(
+    texts = likely_in(docs, ends, "doc_id").join(ends, "doc_id").groupBy("a", "b").agg(
         F.max(F.when(F.col("doc_id") == F.col("a"), F.col("text"))).alias("x"),
         F.max(F.when(F.col("doc_id") == F.col("b"), F.col("text"))).alias("y"))
     return texts.mapInArrow(_compare(size, percent), "a long, b long")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,3 +38,22 @@ def with_positions(df: DataFrame, part: list[str], order: list, name: str) -> Da
     same = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in part]
     joined = joined.alias("l").join(starts.alias("r"), same)
     return joined.select("l.*", "r._start", f"r.{name}_total").withColumn(name, F.col(name) + F.col("_start")).drop("_start")
+
+
+def with_next(df: DataFrame, key: str, column: str, pieces: int | None = None) -> DataFrame:
+    """Add `next_<key>` and `next_<column>`: those of the row with the next higher key; after the last, the first.
+
+    Rows are put in order inside ranges of the key, each of which also gets the first row of the range after it.
+    """
+    pieces = pieces or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.withColumn("_piece", range_of(F.col(key), cut_points(df, key, pieces)))
+    firsts = sorted(placed.groupBy("_piece").agg(F.min(key)).collect())  # one row for each range
+    if not firsts:
+        return df.select("*", F.col(key).alias(f"next_{key}"), F.col(column).alias(f"next_{column}"))
+    before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
+    guest = F.from_json(F.lit(json.dumps({str(k): v for k, v in before.items()})), "map<string,int>")[F.col(key).cast("string")]
+    own = F.struct(F.col("_piece").alias("piece"), F.lit(0).alias("guest"))
+    rows = placed.withColumn("_at", F.explode(F.when(guest.isNull(), F.array(own)).otherwise(F.array(own, F.struct(guest.alias("piece"), F.lit(1).alias("guest"))))))
+    after = Window.partitionBy("_at.piece").orderBy("_at.guest", key)
+    rows = rows.select("*", F.lead(key).over(after).alias(f"next_{key}"), F.lead(column).over(after).alias(f"next_{column}"))
+    return rows.where("_at.guest = 0").drop("_piece", "_at")

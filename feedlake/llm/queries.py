@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import bpe, jaccard, quality, secrets, sharding, urls
+from feedlake.llm import bpe, decontamination, jaccard, ordering, packing, passages, quality, secrets, sharding, simhash, urls
+from feedlake.session import work_dir
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -65,3 +66,49 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     model = quality.train(docs, _table(spark, base_dir, "labels").where(~held_out))
     return quality.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def packed_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token ids of every document, written to a bit-packed store in document order and read back from it."""
+    path = work_dir(spark, "tokens")
+    packing.write_tokens(_table(spark, base_dir, "documents").select("doc_id", "text"), path,
+                         os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    return packing.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def edited_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well fingerprints tell an edited text from another one, and near copies of a hundredth of the texts.
+
+    The edited text has its last quarter replaced by the beginning of the next document's text.
+    """
+    docs = _table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = ordering.with_next(docs, "doc_id", "text").withColumn("n_chars", F.char_length("text").cast("long"))
+    quarter = F.floor(F.col("n_chars") / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - quarter).cast("int")), F.substring("next_text", F.lit(1), quarter))
+    docs = docs.select("doc_id", "next_doc_id", "n_chars", F.explode(F.array(F.struct(F.lit(0).alias("edit"), "text"), F.struct(F.lit(1).alias("edit"), edited.alias("text")))).alias("x")).select(
+        "doc_id", "next_doc_id", "n_chars", "x.*")
+    texts = docs.select("doc_id", "next_doc_id", "n_chars", "edit", simhash.text_key("text").alias("text_key"), F.sha2("text", 256).alias("sha256"), "text")
+    prints = simhash.fingerprints(texts)
+    named = texts.drop("text").join(prints, "text_key").groupBy("doc_id", "next_doc_id", "n_chars").agg(
+        F.max(F.expr("if(edit = 1, sha256, null)")).alias("edited_sha256"), F.max(F.expr("if(edit = 0, fingerprint, null)")).alias("own"),
+        F.max(F.expr("if(edit = 1, fingerprint, null)")).alias("edited")).checkpoint()
+    following = named.select(F.col("doc_id").alias("next_doc_id"), F.col("own").alias("following"))
+    sizes = named.groupBy(F.col("own").alias("fingerprint")).agg(F.count("*").alias("n"))
+    asked = named.where("doc_id % 100 = 0").select(F.col("own").alias("fingerprint"))
+    near = simhash.within_radius(asked, sizes).join(sizes, "fingerprint").groupBy(F.col("query").alias("own")).agg((F.sum("n") - 1).alias("near"))
+    text = "lpad(lower(hex({})), 16, '0')".format
+    return named.join(following, "next_doc_id").join(near, "own", "left").select(
+        "doc_id", "n_chars", "edited_sha256", F.expr(text("own")).alias("fingerprint"), F.expr(text("edited")).alias("edited_fingerprint"),
+        simhash.likeness("own", "edited").alias("near_edited"), simhash.likeness("own", "following").alias("near_next"),
+        F.expr("if(doc_id % 100 = 0, near, null)").alias("n_near"))
+
+
+def recurring_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without its passages of 35 words or more that also stand elsewhere, as counts and a digest."""
+    kept = passages.remove_recurring(_table(spark, base_dir, "documents"), size=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a benchmark question, as written or with other numbers, names or units."""
+    return decontamination.find_leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))

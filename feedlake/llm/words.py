@@ -46,7 +46,7 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
         kept = np.full(max(count, SLICE_BYTES + 1), base, np.uint64)
         kept[0] = 1
         kept = np.multiply.accumulate(kept)
-        if count <= 4 * SLICE_BYTES:
+        if count <= 16 * SLICE_BYTES:
             _powers_of[int(base)] = kept
     return kept[:count]
 
@@ -62,7 +62,7 @@ class Words:
     bounds: np.ndarray  # words of text i are bounds[i]:bounds[i + 1]
 
 
-def split_words(texts: pa.Array, lower: bool) -> Iterator[tuple[int, Words]]:
+def split_words(texts: pa.Array, lower: bool, size: int = SLICE_BYTES) -> Iterator[tuple[int, Words]]:
     """Yield (index of the first text, its slice's words) over the whole column; null texts have no words."""
     if not pa.types.is_large_binary(texts.type):
         texts = texts.cast(pa.binary()).cast(pa.large_binary())
@@ -71,7 +71,7 @@ def split_words(texts: pa.Array, lower: bool) -> Iterator[tuple[int, Words]]:
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         last = min(last, len(texts))
         yield first, _slice_words(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], lower)
         first = last
