@@ -26,7 +26,7 @@ from feedlake.llm.words import mix, split_words, window_hashes
 FREQUENCY_BITS = 16  # shingles are counted in this many groups by hash, whatever the size of the corpus
 SKETCH_WORDS = 4
 SETS = ("doc_id long, n_shingles long, same1 long, same2 long, prefix array<long>, "
-        + ", ".join(f"sketch{i} long" for i in range(SKETCH_WORDS)))
+        + ", ".join(f"sketch{i} long" for i in range(SKETCH_WORDS)) + ", sketch array<long>")
 
 
 def _shingles(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -58,12 +58,22 @@ def _frequency_classes(docs: DataFrame, size: int) -> np.ndarray:
     return np.clip(np.log2(counts / counts.mean()) * 4, 0, 63).astype(np.uint64)
 
 
+def _sketch(tokens: np.ndarray, size: int) -> np.ndarray:
+    """`size` bits (a power of two), each telling whether an odd number of tokens fall on it."""
+    bits = np.bincount((tokens & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+
+
+def _lists(values: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, values)]), pa.int32()), pa.array(np.concatenate(values)))
+
+
 def _build_sets(size: int, percent: int, classes: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words in split_words(batch.column(1), lower=True):
                 ids = batch.column(0).slice(first, len(words.bounds) - 1)
-                counts, same, prefixes, sketches = [], [], [], []
+                counts, same, prefixes, sketches, wide = [], [], [], [], []
                 for a, b in zip(words.bounds[:-1], words.bounds[1:]):
                     shingles = _shingles(words.hashes[a:b], size)
                     order = classes[shingles >> np.uint64(64 - FREQUENCY_BITS)]
@@ -72,16 +82,14 @@ def _build_sets(size: int, percent: int, classes: np.ndarray):
                     counts.append(n)
                     same.append((np.add.reduce(mix(tokens)), np.add.reduce(mix(~tokens))))
                     prefixes.append(tokens[:n - (percent * n + 99) // 100 + 1].view(np.int64) if n else tokens.view(np.int64))
-                    bits = np.bincount((tokens & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS)
-                    sketches.append(np.packbits((bits & 1).astype(np.uint8)).view(np.int64))
+                    sketches.append(_sketch(tokens, 64 * SKETCH_WORDS))
+                    wide.append(_sketch(tokens, max(64 * SKETCH_WORDS, 1 << int(n // 2).bit_length())))
                 same = np.array(same, np.uint64).view(np.int64)
                 sketches = np.array(sketches)
-                ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(counts, pa.int64()), pa.array(same[:, 0]), pa.array(same[:, 1]),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes))),
-                     *(pa.array(sketches[:, i]) for i in range(SKETCH_WORDS))],
-                    ["doc_id", "n_shingles", "same1", "same2", "prefix", *(f"sketch{i}" for i in range(SKETCH_WORDS))])
+                     _lists(prefixes), *(pa.array(sketches[:, i]) for i in range(SKETCH_WORDS)), _lists(wide)],
+                    ["doc_id", "n_shingles", "same1", "same2", "prefix", *(f"sketch{i}" for i in range(SKETCH_WORDS)), "sketch"])
     return run
 
 
@@ -121,12 +129,14 @@ def _may_link(percent: int, positions: bool) -> str:
 def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """`(doc_id, n_shingles, component_id)` of every row of `docs(doc_id, text)`.
 
-    `size`: words in a shingle. `percent`: least Jaccard similarity of two linked documents, in hundredths.
+    `size`: words in a shingle. `percent`: least Jaccard similarity of two linked documents, in hundredths (50 to 100).
     `component_id`: the smallest doc_id that links lead to. Letters A-Z count as a-z. A text with fewer
     words than a shingle is one shingle; null and blank texts have none and stay alone. Rows that repeat a
     doc_id share a component, and one of their texts is compared. Other columns are ignored; no rows give
     no rows.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError("percent must lie between 50 and 100")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sets = docs.mapInArrow(_build_sets(size, percent, _frequency_classes(docs, size)), SETS).checkpoint()
     same = ["n_shingles", "same1", "same2"]
@@ -138,28 +148,39 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
               .select("*", F.expr(f"min(struct(pos, n_shingles, set_id)) {by_token}").alias("centre"))
               .select("*", F.expr(f"max(set_id) {by_token} <> min(set_id) {by_token}").alias("met"))
               .where("met").drop("met").checkpoint())
-    sketches = kept.select("set_id", "n_shingles", *(f"sketch{i}" for i in range(SKETCH_WORDS))).checkpoint()
+    sketches = kept.select("set_id", "n_shingles", *(f"sketch{i}" for i in range(SKETCH_WORDS)), "sketch").checkpoint()
 
     pairs = shared.where("set_id <> centre.set_id").select(F.col("centre.set_id").alias("a"), F.col("set_id").alias("b"))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs = (pairs.join(sketches.alias("x"), F.expr("a = x.set_id")).join(sketches.alias("y"), F.expr("b = y.set_id"))
-             .where(_may_link(percent, positions=False)).select("a", "b"))
-    central = _verified(docs, pairs, size, percent).checkpoint()
+    central = _verified(docs, _plausible(pairs, sketches, percent), size, percent).checkpoint()
     groups = connected_components(central)
 
     rest = (shared.drop("centre").join(groups, F.expr("set_id = node"), "left")
             .withColumn("group", F.coalesce("component", "set_id")).drop("node", "component"))
     open_tokens = rest.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("token")
-    rest = rest.join(open_tokens, "token").join(sketches.drop("n_shingles"), "set_id")
+    rest = rest.join(open_tokens, "token").join(sketches.drop("n_shingles", "sketch"), "set_id")
     pairs = (rest.alias("x").join(rest.alias("y"), F.expr(f"x.token = y.token AND x.group < y.group AND {_may_link(percent, positions=True)}"))
              .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
-    groups = connected_components(central.union(_verified(docs, pairs, size, percent)))
+    groups = connected_components(central.union(_verified(docs, _plausible(pairs, sketches, percent), size, percent)))
 
     named = classes.join(groups, F.expr("set_id = node"), "left").select(*same, F.coalesce("component", "set_id").alias("component_id"))
     return sets.select("doc_id", *same).join(named, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs `(a, b)` whose sketches, which are longer for larger sets, leave room for enough shared shingles."""
+    folded = "zip_with(slice({0}, 1, size({0}) div 2), slice({0}, size({0}) div 2 + 1, size({0}) div 2), (p, q) -> p ^ q)"
+    near = (pairs.join(sketches.alias("x"), F.expr("a = x.set_id")).join(sketches.alias("y"), F.expr("b = y.set_id"))
+            .where(_may_link(percent, positions=False)).select(
+                "a", "b", F.expr("x.n_shingles + y.n_shingles").alias("total"),
+                F.expr(f"if(size(x.sketch) > size(y.sketch), {folded.format('x.sketch')}, x.sketch)").alias("p"),
+                F.expr(f"if(size(y.sketch) > size(x.sketch), {folded.format('y.sketch')}, y.sketch)").alias("q")))
+    differ = "aggregate(zip_with(p, q, (i, j) -> bit_count(i ^ j)), 0, (sum, n) -> sum + n)"
+    # sizes that differ more than twofold are out already, so folding once makes the sketches as long
+    return near.where(f"(total - {differ}) * {100 + percent} >= 2 * {percent} * total").select("a", "b")
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs `(a, b)` whose whole texts are similar enough."""
     pairs = pairs.checkpoint()
