@@ -20,11 +20,11 @@ from feedlake.functions.json import let
 NUMERIC_TYPE = "decimal(38,9)"
 NUMERIC_SCALE = 9
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
-_FLOAT_TEXT = r"^[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?)$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\z"
+_FLOAT_TEXT = r"^[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?)\z"
 # Characters at or below U+0020 (controls and space), removed from both ends.
-_EDGE_CONTROLS = "^[\\x00-\\x20]+|[\\x00-\\x20]+$"
+_EDGE_CONTROLS = "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
 # Digits beyond which a shifted decimal point cannot change the cast's outcome.
 _SHIFT_LIMIT = 64
 
@@ -93,12 +93,15 @@ def _numeric_value(text: Column) -> Column:
 def _numeric_from_parts(p: Column) -> Column:
     int_part, frac_part, exp_text = p["int_part"], p["frac_part"], p["exp_text"]
     well_formed = p["matches"] & ((F.length(int_part) + F.length(frac_part)) > 0)
-    exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int"))
-    digits = F.concat(int_part, frac_part)
+    # An exponent of ten digits or more moves the point out of sight, whatever it is.
+    beyond = F.when(exp_text.startswith("-"), F.lit(-1_000_000_000)).otherwise(F.lit(1_000_000_000))
+    exponent = F.when(exp_text == "", F.lit(0)).otherwise(F.greatest(F.lit(-1_000_000_000), F.least(F.lit(1_000_000_000), F.coalesce(exp_text.try_cast("int"), beyond))))
+    every = F.concat(int_part, frac_part)
+    digits = F.regexp_replace(every, "^0+", "")
     # Position of the decimal point within ``digits`` after applying the exponent.
-    point = F.length(int_part) + exponent
+    point = F.length(int_part) - (F.length(every) - F.length(digits)) + exponent
     shape = F.struct(
-        well_formed.alias("ok"), exponent.isNull().alias("exp_bad"), digits.alias("digits"),
+        well_formed.alias("ok"), digits.alias("digits"),
         point.alias("point"), (~digits.rlike("[1-9]")).alias("all_zero"), p["sign"].alias("sign"),
     )
 
@@ -119,7 +122,7 @@ def _numeric_from_parts(p: Column) -> Column:
         cut = F.substring(F.concat(fraction, F.lit("0" * NUMERIC_SCALE)), F.lit(1), F.lit(NUMERIC_SCALE))
         shifted = F.concat(s["sign"], whole, F.lit("."), cut)
         return (
-            F.when(~s["ok"] | s["exp_bad"], F.lit(None).cast(NUMERIC_TYPE))
+            F.when(~s["ok"], F.lit(None).cast(NUMERIC_TYPE))
             .when(s["all_zero"], F.lit(0).cast(NUMERIC_TYPE))
             .when(point > _SHIFT_LIMIT, F.lit(None).cast(NUMERIC_TYPE))
             .otherwise(shifted.try_cast(NUMERIC_TYPE))

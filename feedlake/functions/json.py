@@ -29,13 +29,13 @@ JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 NUMBER_MARK = "\ue000"
 _MARKED_NUMBER = '"' + NUMBER_MARK + '([^"]*+)"'
 # Each match consumes everything up to the next number token outside a string literal.
-_QUOTE_NUMBERS = r"\G((?:[^\"\d-]++|" + JSON_STRING + r")*+)(" + JSON_NUMBER + ")"
+_QUOTE_NUMBERS = r"\G((?:[^\"\d-]++|" + JSON_STRING + r")*+)(" + JSON_NUMBER + r")(?![ \t\r\n]*:)"
+# Stands after a value while it is parsed, to tell that nothing else followed it.
+_END = "\ue001"
 # Null-valued members (key, ":null", optional comma); other string literals are kept whole.
 _DROP_NULL_MEMBERS = JSON_STRING + r":null,?|(" + JSON_STRING + ")"
 # A comma left dangling before a closing brace by the step above.
 _DROP_DANGLING_COMMAS = "(" + JSON_STRING + r")|,(?=\})"
-# JSON white space only (not the wider \s class).
-_WS = "[ \\t\\r\\n]*"
 
 
 def utf8_text(payload: Column) -> Column:
@@ -69,8 +69,13 @@ def parse(text: Column) -> Column:
 
 
 def parse_value(text: Column) -> Column:
-    """Strict parse of any JSON value, numbers marked; null for invalid text."""
-    return parse(quote_numbers(text))
+    """Strict parse of exactly one JSON value, numbers marked; null for invalid text.
+
+    The parser stops after the first value it finds, so the text is parsed as the first of two list
+    elements; anything that follows the value breaks the list or adds to it.
+    """
+    framed = parse(F.concat(F.lit("["), quote_numbers(text), F.lit(f',"{_END}"]'))).try_cast(ARRAY)
+    return let(framed, lambda a: F.when((F.size(a) == 2) & (F.get(a, F.lit(1)).try_cast("string") == _END), F.get(a, F.lit(0))))
 
 
 def parse_object(text: Column) -> Column:
@@ -79,12 +84,12 @@ def parse_object(text: Column) -> Column:
     Bare keys, single quotes, a byte-order mark, truncation and any other top-level
     kind give null. Text after the closing brace is refused as well.
     """
-    return F.when(text.rlike(r"\}" + _WS + "$"), parse_value(text).try_cast(OBJECT))
+    return parse_value(text).try_cast(OBJECT)
 
 
 def parse_array(text: Column) -> Column:
     """Parse text that must be one JSON array; returns ``ARRAY<VARIANT>`` or null."""
-    return F.when(text.rlike(r"\]" + _WS + "$"), parse_value(text).try_cast(ARRAY))
+    return parse_value(text).try_cast(ARRAY)
 
 
 def as_object(v: Column) -> Column:

@@ -37,6 +37,7 @@ top-level column set) or ``clean``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,9 +59,6 @@ INVALID_RECORD_MESSAGE = "No rows parsed. Properties amount: {p}, fields amount:
 def _no_errors() -> Column:
     return F.array().cast("array<string>")
 
-# Depth to which one-element arrays are unwrapped inside a scalar list.
-_UNWRAP_DEPTH = 3
-
 
 @dataclass(frozen=True)
 class Mapping:
@@ -162,17 +160,8 @@ def _field(key: Column, v: Column, fld: Field, mapping: Mapping | None,
 
 
 def _unwrap(e: Column) -> Column:
-    """A one-element array stands for its element (repeatedly, to a small depth)."""
-    def once(x):
-        def pick(arr):
-            return F.when(F.size(arr) == 1, F.element_at(arr, 1)).otherwise(x)
-
-        return let(J.as_array(x), pick)
-
-    out = e
-    for _ in range(_UNWRAP_DEPTH):
-        out = let(out, once)
-    return out
+    """A one-element array stands for its element, which is not unwrapped again."""
+    return let(J.as_array(e), lambda arr: F.when(F.size(arr) == 1, F.element_at(arr, 1)).otherwise(e))
 
 
 def _repeated(key: Column, v: Column, fld: Field, mapping: Mapping | None) -> Column:
@@ -246,6 +235,18 @@ def _unknown_keys(m: Column, fields: tuple[Field, ...], mapping: Mapping | None)
     return F.coalesce(found, _no_errors())
 
 
+class _Steps(list):
+    """Takes down the projections that are asked of it, to be applied to any number of DataFrames."""
+
+    def withColumns(self, columns: dict[str, Column]) -> "_Steps":
+        self.append(columns)
+        return self
+
+    def drop(self, *names: str) -> "_Steps":
+        self.append(names)
+        return self
+
+
 def conform(df: DataFrame, fields: tuple[Field, ...], mapping: Mapping | None = None, doc: str = "doc") -> DataFrame:
     """Add ``row``, ``fatal``, ``error_fields`` and ``set_columns`` for documents in ``doc``.
 
@@ -253,8 +254,19 @@ def conform(df: DataFrame, fields: tuple[Field, ...], mapping: Mapping | None =
     the winning member and key of every field, the opened maps of records, the text and
     typed value of every scalar (times through the staged time parser), then one final
     projection assembling the row, the error keys and the fatal flag. Only list elements
-    are conformed inside lambda functions.
+    are conformed inside lambda functions. The expressions take long to build, so they are
+    kept: each micro-batch of a stream applies the same ones.
     """
+    steps, results = _conform_steps(fields, mapping, doc)
+    out = df
+    for step in steps:
+        out = out.withColumns(step) if isinstance(step, dict) else out.drop(*step)
+    return out.select(*df.columns, *results)
+
+
+@lru_cache(maxsize=64)
+def _conform_steps(fields: tuple[Field, ...], mapping: Mapping | None, doc: str) -> tuple[_Steps, list[Column]]:
+    """The projections of ``conform`` and its result columns."""
     nodes = []  # (id, field, parent map column, depth)
 
     def walk(flds, parent: str, depth: int):
@@ -265,7 +277,7 @@ def conform(df: DataFrame, fields: tuple[Field, ...], mapping: Mapping | None =
                 walk(f.children, f"_c{nid}_m", depth + 1)
 
     walk(fields, doc, 0)
-    out = df
+    out = _Steps()
     for depth in range(max(n[3] for n in nodes) + 1):
         level = [n for n in nodes if n[3] == depth]
         stage = {}
@@ -334,15 +346,13 @@ def conform(df: DataFrame, fields: tuple[Field, ...], mapping: Mapping | None =
     for nid, f, parent, depth in nodes:
         if depth == 0:
             set_count = set_count + F.col(f"_c{nid}_k").isNotNull().cast("int")
-    out = out.withColumn("_c_fatal", fatal)
-    temps = [c for c in out.columns if c.startswith("_c") and c not in df.columns]
-    return out.select(
-        *[c for c in df.columns],
+    out = out.withColumns({"_c_fatal": fatal})
+    return out, [
         F.when(~F.col("_c_fatal"), build(doc)).alias("row"),
         F.col("_c_fatal").alias("fatal"),
         F.when(F.col("_c_fatal"), _no_errors()).otherwise(F.array_sort(F.concat(*errors))).alias("error_fields"),
         set_count.cast("int").alias("set_columns"),
-    ).drop(*[t for t in temps if t in []])
+    ]
 
 
 def type_cast_message(error_fields: Column) -> Column:

@@ -12,6 +12,8 @@ from feedlake.operators import errors as E
 from feedlake.operators.decode import Lineage, decode_array, decode_wrapped
 from feedlake.operators.frames import keep_where
 from feedlake.plans import inputs
+from feedlake.session import work_dir
+from feedlake.sinks import tables
 from feedlake.sources.schemas import fields_from_rows, read_mapping, read_table_fields
 
 # Lineage settings: source code, archive label, event-time key.
@@ -67,7 +69,7 @@ def load_stock_counts_job(spark, base_dir):
     """Stock-count rows written to the table: validated, not refused by the sink."""
     v, _ = _validated_counts(spark, base_dir)
     good = keep_where(v, F.col("row_written") & F.col("refusal").isNull(), ["message_id", "position", "row"])
-    return good.select("message_id", "position", "row.*")
+    return tables.load(good.select("message_id", "position", "row.*"), f"{work_dir(spark, 'stock')}/stock_counts")
 
 
 def _orders(spark, base_dir) -> DataFrame:
@@ -97,7 +99,7 @@ def _validated_orders(spark, base_dir):
 def load_store_orders_job(spark, base_dir):
     v = _validated_orders(spark, base_dir)
     good = keep_where(v, F.col("row_written"), ["message_id", "row"])
-    return good.select("message_id", "row.*")
+    return tables.load(good.select("message_id", "row.*"), f"{work_dir(spark, 'orders')}/store_orders")
 
 
 def validated_load_job(spark, base_dir):

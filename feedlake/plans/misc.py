@@ -8,6 +8,8 @@ from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField,
 
 from feedlake.plans import inputs
 from feedlake.plans import transfers as TJ
+from feedlake.session import work_dir
+from feedlake.sinks import tables
 from feedlake.sources.schemas import schema_rows
 
 
@@ -35,7 +37,7 @@ def transfer_events(trusted: DataFrame) -> DataFrame:
 def merge_events(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch of events into the event state; merging a batch twice changes nothing."""
     merged = batch if state is None else state.unionByName(batch)
-    return merged.dropDuplicates(["transfer_number", "message_id"])
+    return merged.distinct()  # a message that brought its own lineage may have no id
 
 
 def current_state(events: DataFrame) -> DataFrame:
@@ -49,5 +51,6 @@ def current_state(events: DataFrame) -> DataFrame:
 
 def upsert_transfer_state_job(spark, base_dir):
     """Current state per transfer number, merged from the trusted events."""
-    events = transfer_events(TJ.load_trusted_transfers_job(spark, base_dir))
-    return current_state(merge_events(None, events))
+    state = f"{work_dir(spark, 'transfer-state')}/events"
+    events = merge_events(None, transfer_events(TJ.load_trusted_transfers_job(spark, base_dir)))
+    return current_state(tables.load(events, state))

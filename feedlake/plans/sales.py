@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from feedlake.operators import sales as S
 from feedlake.plans import inputs
+from feedlake.session import work_dir
+from feedlake.sinks import tables
 
 SALE_FIELDS = ["sales_date", "store_id", "product_id", "product_name", "price", "discount",
                "updated_price", "transaction_id"]
@@ -30,7 +32,7 @@ def sales_to_rows_job(spark, base_dir, load_time: str | None = None):
 
 def load_sales_json_job(spark, base_dir, load_time: str | None = None):
     """Every valid record as a sales-table row (repeated bodies kept under their own ids)."""
-    return sales_to_rows_job(spark, base_dir, load_time)
+    return tables.load(sales_to_rows_job(spark, base_dir, load_time), f"{work_dir(spark, 'sales')}/sales_rows")
 
 
 def sales_json_errors_job(spark, base_dir):

@@ -21,6 +21,8 @@ from feedlake.operators.frames import keep_where
 from feedlake.operators.transfers import flatten_transfer_event
 from feedlake.plans import inputs
 from feedlake.plans import transfer_feed as TF
+from feedlake.session import work_dir
+from feedlake.sinks import tables
 from feedlake.sources.schemas import read_table_fields
 
 # 9999-01-01T00:00Z in microseconds: event times at or after it carry the year-9999 sentinel.
@@ -373,12 +375,13 @@ def schema_drift_keys_job(spark, base_dir):
 
 def load_trusted_transfers_job(spark, base_dir):
     """Typed trusted-layer rows of every message that decodes, flattens and validates."""
-    return TF.trusted_rows(outcomes(spark, base_dir))
+    return tables.load(TF.trusted_rows(outcomes(spark, base_dir)), f"{work_dir(spark, 'trusted')}/trusted_transfers")
 
 
 def load_cleansed_transfers_job(spark, base_dir):
     """Typed cleansed-layer rows (source shape, typed) of every message that validates."""
-    return TF.cleansed_rows(outcomes(spark, base_dir), keep=("message_id",))
+    rows = TF.cleansed_rows(outcomes(spark, base_dir), keep=("message_id",))
+    return tables.load(rows, f"{work_dir(spark, 'cleansed')}/cleansed_transfers")
 
 
 def cleansed_error_rows_job(spark, base_dir):

@@ -8,10 +8,14 @@ instead of adding them twice.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "_batch"
+SCHEMA_FOLDER = "_schema"  # readers of the table's rows skip names that begin with an underscore
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -26,15 +30,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Create an empty table with ``schema`` (plus the batch column)."""
-    from pyspark.sql import functions as F
-    empty = spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(None).cast("bigint"))
-    empty.write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(path)
+    """Create an empty table with ``schema`` (plus the batch column), which is stored beside the rows."""
+    full = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
+    spark.createDataFrame([], full).write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(path)
+    spark.createDataFrame([(full.json(),)], "value string").coalesce(1).write.text(f"{path}/{SCHEMA_FOLDER}")
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Append one batch to an existing table; replaying the same batch id replaces it."""
-    from pyspark.sql import functions as F
     spark = df.sparkSession
     if not table_exists(spark, path):
         raise FileNotFoundError(f"table {path} does not exist; create it before appending")
@@ -44,5 +47,13 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read(spark: SparkSession, path: str, keep_batch: bool = False) -> DataFrame:
-    df = spark.read.parquet(path)
+    schema = StructType.fromJson(json.loads(spark.read.text(f"{path}/{SCHEMA_FOLDER}").first()[0]))
+    df = spark.read.schema(schema).parquet(path)
     return df if keep_batch else df.drop(BATCH_COLUMN)
+
+
+def load(frame: DataFrame, path: str) -> DataFrame:
+    """Create the table ``path``, append the rows of ``frame`` as its first batch and read it back."""
+    create_table(frame.sparkSession, path, frame.schema)
+    append_batch(frame, path, 0)
+    return read(frame.sparkSession, path)

@@ -56,14 +56,8 @@ def read_messages(
     return to_envelope(df, keep)
 
 
-def distinct_messages(df: DataFrame, watermark: str | None = None) -> DataFrame:
-    """One row per message: redeliveries share id, bytes and publish time, so keep one.
-
-    On a stream the state is bounded by a watermark on ``publish_time`` (copies carry the
-    same publish time, so a copy is always recognised while its window is open).
-    """
-    if df.isStreaming:
-        return df.withWatermark("publish_time", watermark or "1 hour").dropDuplicates(["message_id", "publish_time"])
+def distinct_messages(df: DataFrame) -> DataFrame:
+    """One row per message: redeliveries share id, bytes and publish time, so keep one."""
     return df.dropDuplicates(["message_id"])
 
 
@@ -71,10 +65,10 @@ def read_message_stream(spark: SparkSession, base_dir: str, name: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored message table ``name`` under ``base_dir`` as a stream (fixed schema).
 
-    The file source watches the folder; a glob on the table's name picks its files, so new
-    files dropped under that name are read by later micro-batches.
+    The table may be one file or a folder of files; files that are added later are read by later
+    micro-batches.
     """
-    reader = spark.readStream.schema(MESSAGE_TABLE).option("pathGlobFilter", f"{name}.parquet*")
+    reader = spark.readStream.schema(MESSAGE_TABLE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{table_path(base_dir, name)}*")
