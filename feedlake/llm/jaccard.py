@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from feedlake.llm.components import connected_components
 from feedlake.llm.prefilter import likely_in
 from feedlake.llm.words import mix, split_words, window_hashes
+from feedlake.session import work_dir
 
 FREQUENCY_BITS = 16  # shingles are counted in this many groups by hash, whatever the size of the corpus
 SKETCH_WORDS = 4
@@ -147,10 +148,11 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     shared = (kept.select("set_id", "n_shingles", F.posexplode("prefix").alias("pos", "token"))
               .select("*", F.expr(f"min(struct(pos, n_shingles, set_id)) {by_token}").alias("centre"))
               .select("*", F.expr(f"max(set_id) {by_token} <> min(set_id) {by_token}").alias("met"))
-              .where("met").drop("met").checkpoint())
+              .where("met").select("set_id", "n_shingles", "pos", "token", F.col("centre.set_id").alias("centre")))
+    shared = _stored(shared)
     sketches = kept.select("set_id", "n_shingles", *(f"sketch{i}" for i in range(SKETCH_WORDS)), "sketch").checkpoint()
 
-    pairs = shared.where("set_id <> centre.set_id").select(F.col("centre.set_id").alias("a"), F.col("set_id").alias("b"))
+    pairs = shared.where("set_id <> centre").select(F.col("centre").alias("a"), F.col("set_id").alias("b"))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     central = _verified(docs, _plausible(pairs, sketches, percent), size, percent).checkpoint()
     groups = connected_components(central)
@@ -168,6 +170,13 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The same rows from a new table in the shared folder; unlike a checkpoint, it is compressed."""
+    path = work_dir(rows.sparkSession, "similarity")
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs `(a, b)` whose sketches, which are longer for larger sets, leave room for enough shared shingles."""
     folded = "zip_with(slice({0}, 1, size({0}) div 2), slice({0}, size({0}) div 2 + 1, size({0}) div 2), (p, q) -> p ^ q)"
