@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
@@ -22,10 +22,15 @@ def conform_to_table_job(spark, base_dir):
     return spark.createDataFrame(rows, schema)
 
 
+def plain_code(column: Column | str) -> Column:
+    """A transfer number or location code in one spelling: no outer blanks, upper case."""
+    return F.upper(F.regexp_replace(column, r"^\s+|\s+$", ""))
+
+
 def transfer_events(trusted: DataFrame) -> DataFrame:
     """Trusted rows keyed for the state table: one row per (transfer number, message)."""
     return trusted.where(F.col("Ibt_Number").isNotNull()).select(
-        F.upper(F.regexp_replace("Ibt_Number", r"^\s+|\s+$", "")).alias("transfer_number"),
+        plain_code("Ibt_Number").alias("transfer_number"),
         F.col("Base_Info.Message_ID").alias("message_id"),
         F.col("Base_Info.Event_Date_Time").alias("event_time"),
         F.col("Base_Info.Processing_Date_Time").alias("processing_time"),

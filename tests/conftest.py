@@ -15,6 +15,7 @@ def spark():
         .appName("feedlake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", shared)
         .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()
