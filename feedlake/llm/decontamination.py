@@ -1,18 +1,19 @@
 """Benchmark decontamination that also finds questions whose numbers, names or units were changed.
 
 Texts are put in a canonical form in which numbers, capitalised names and units of measure are typed
-placeholders. Windows of canonical words meet those of the benchmark in a hash join. Windows that line up with
-one item are then judged together: enough of the item must be there, and its slots must be filled consistently,
-one value of the item for one value of the document.
+placeholders, one for each run of the same type. Windows of canonical words meet those of the benchmark in a hash
+join. Windows that stand in one stretch of a document and belong to one item are then judged together, also where
+words were put in or left out between them: enough of the item must be there, and its slots must be filled
+consistently, one value of the item for one value of the document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 5
-SHARE = 0.5  # of an item's windows that a document must hold in line
+SHARE = 0.5  # of an item's windows that a stretch of a document must hold
 BROADCAST_ROWS = 500_000  # windows of a benchmark that every executor may hold: some 20 MB
 
 # Words that, after a number, are units of measure.
@@ -24,14 +25,16 @@ def template_windows(rows: DataFrame, text: str = "text") -> DataFrame:
     """Replace `text` by one row for each window: `place` from 0, `h` of its canonical words, `slot` and `n_windows`.
 
     `slot` is a hash of the first word as written if it is a placeholder, else null. Punctuation is white space.
+    Neighbouring numbers are one word, and so are neighbouring names: 12.50 takes the place of 12.
     Null texts and those of fewer than `WINDOW` words have no windows.
     """
     others = [c for c in rows.columns if c != text]
     plain = F.trim(F.regexp_replace(F.col(text), r"[^\p{L}\p{N}]+", " "))
+    joined = F.regexp_replace(F.regexp_replace(plain, r"(?<!\S)(\p{N}\S*) (?=\p{N})", "$1_"), r"(?<!\S)(\p{Lu}\S*) (?=\p{Lu})", "$1_")
     numbers = F.regexp_replace("plain", r"(?<!\S)\p{N}\S*", "#number")
     units = F.regexp_replace(numbers, rf"(?<=#number )(?:{'|'.join(UNITS)})(?!\S)", "#unit")
     names = F.regexp_replace(units, r"(?<!\S)\p{Lu}\S*", "#name")
-    words = (rows.select(*others, plain.alias("plain")).select(*others, F.split("plain", " ").alias("written"), F.split(F.lower(names), " ").alias("canonical"))
+    words = (rows.select(*others, joined.alias("plain")).select(*others, F.split("plain", " ").alias("written"), F.split(F.lower(names), " ").alias("canonical"))
              .where(F.size("written") >= WINDOW))
     window = ", ".join(f"canonical[place + {i}]" for i in range(WINDOW))
     return words.select(*others, "written", "canonical", F.explode(F.expr(f"sequence(0, size(written) - {WINDOW})")).alias("place")).select(
@@ -42,23 +45,37 @@ def template_windows(rows: DataFrame, text: str = "text") -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """`(doc_id, item_id, share)`: every item of `benchmark(item_id, text)` that a text of `docs` holds.
 
-    `share` of the result: how much of the item's windows stand in the document in one line, in order. Of a
-    document's slots one in five may break the one-to-one match of values. Items of fewer than `WINDOW` words are
-    too short to tell from chance and are never found. Rows that repeat a doc_id or an item_id count together.
-    Other columns are ignored; an empty table on either side gives no rows.
+    `share` of the result: how much of the item's windows stand in one stretch of the document, which may have as
+    many words more or fewer than the item as the item has windows. Of a document's slots one in five may break the
+    one-to-one match of values. Items of fewer than `WINDOW` words are too short to tell from chance and are never
+    found. Rows that repeat a doc_id or an item_id count together. Other columns are ignored; an empty table on
+    either side gives no rows.
     """
     items = template_windows(benchmark.select("item_id", "text")).select(
         "item_id", "h", F.col("place").alias("item_place"), F.col("slot").alias("item_slot"), F.col("n_windows").alias("item_windows")).checkpoint()
     if items.count() <= BROADCAST_ROWS:
         items = F.broadcast(items)
     met = template_windows(docs.select("doc_id", "text")).drop("n_windows").join(items, "h")
-    lines = met.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.max("item_windows").alias("n"), F.collect_set("item_place").alias("places"),
-        F.collect_set(F.when(F.col("slot").isNotNull(), F.struct("item_slot", "slot"))).alias("slots"))
-    values = F.least(F.size(F.array_distinct("slots.item_slot")), F.size(F.array_distinct("slots.slot")))
-    return (lines.withColumn("share", F.size("places") / F.col("n")).where(F.col("share") >= share)
-            .where((F.size("slots") - values) * 5 <= F.size("slots"))
-            .groupBy("doc_id", "item_id").agg(F.max("share").alias("share")))
+    # Stretches overlap by half, so that windows whose offsets differ by up to `item_windows` share one.
+    stretch = F.floor((F.col("place") - F.col("item_place")) / F.col("item_windows"))
+    found = (met.withColumn("stretch", F.explode(F.array(stretch - 1, stretch))).groupBy("doc_id", "item_id", "stretch").agg(
+        F.max("item_windows").alias("n"), F.collect_set(F.struct("item_place", "place", "item_slot", "slot")).alias("found"))
+        .where(F.size("found") >= share * F.col("n")).select("doc_id", "item_id", "stretch", "n", F.explode("found").alias("at"))
+        .select("doc_id", "item_id", "stretch", "n", "at", (F.col("at.place") - F.col("at.item_place")).alias("shift")))
+    # A window that stands in several places counts where most others line up with it.
+    line = Window.partitionBy("doc_id", "item_id", "stretch", "shift")
+    chosen = found.withColumn("length", F.count("*").over(line)).groupBy("doc_id", "item_id", "stretch", "at.item_place").agg(
+        F.max("n").alias("n"), F.max_by("at", F.struct("length", "shift")).alias("at"))
+    judged = chosen.groupBy("doc_id", "item_id", "stretch").agg(
+        (F.count_distinct("at.place") / F.max("n")).alias("share"),
+        F.collect_set(F.when(F.col("at.slot").isNotNull(), F.struct("at.item_slot", "at.slot"))).alias("slots"))
+    return judged.where(F.col("share") >= share).where(_consistent("slots")).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
+
+
+def _consistent(slots: str):
+    """Whether at most one in five of the pairs of values breaks their one-to-one match."""
+    values = F.least(F.size(F.array_distinct(f"{slots}.item_slot")), F.size(F.array_distinct(f"{slots}.slot")))
+    return (F.size(slots) - values) * 5 <= F.size(slots)
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:

@@ -33,3 +33,13 @@ def test_empty_tables(spark):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert find_leaks(none, items).count() == 0
     assert find_leaks(spark.createDataFrame(DOCS, "doc_id long, text string"), items.limit(0)).count() == 0
+
+
+def test_finds_questions_with_more_words_or_longer_numbers(spark):
+    # Made-up questions.
+    question = "a box of pens costs 12 dollars and a box of nibs costs 7 dollars so how much do both of them cost"
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, question.replace("nibs", "very small nibs")), (2, question.replace("12", "12.50").replace("7", "7.25")),
+                                  (3, question.replace(" so", "").replace("both of", "both")), (4, "a box of pens costs 12 dollars and that is all")],
+                                 "doc_id long, text string")
+    assert {r.doc_id for r in find_leaks(docs, items).collect()} == {1, 2, 3}
