@@ -4,7 +4,8 @@ Texts are put in a canonical form in which numbers, capitalised names and units
 placeholders, one for each run of the same type. Windows of canonical words meet those of the benchmark in a hash
 join. Windows that stand in one stretch of a document and belong to one item are then judged together, also where
 words were put in or left out between them: enough of the item must be there, and its slots must be filled
-consistently, one value of the item for one value of the document.
+consistently, one value of the item for one value of the document. An excerpt of some length is a leak, however
+small its part of the item is.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 5
 SHARE = 0.5  # of an item's windows that a stretch of a document must hold
+RUN = 9  # neighbouring windows, 13 words in a row, that are a leak whatever the item's length
 BROADCAST_ROWS = 500_000  # windows of a benchmark that every executor may hold: some 20 MB
 
 # Words that, after a number, are units of measure.
@@ -46,7 +48,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
     """`(doc_id, item_id, share)`: every item of `benchmark(item_id, text)` that a text of `docs` holds.
 
     `share` of the result: how much of the item's windows stand in one stretch of the document, which may have as
-    many words more or fewer than the item as the item has windows. Of a document's slots one in five may break the
+    many words more or fewer than the item as the item has windows. It is below the argument `share` where only
+    `RUN` neighbouring windows or more were found. Of a document's slots one in five may break the
     one-to-one match of values. Items of fewer than `WINDOW` words are too short to tell from chance and are never
     found. Rows that repeat a doc_id or an item_id count together. Other columns are ignored; an empty table on
     either side gives no rows.
@@ -60,16 +63,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
     stretch = F.floor((F.col("place") - F.col("item_place")) / F.col("item_windows"))
     found = (met.withColumn("stretch", F.explode(F.array(stretch - 1, stretch))).groupBy("doc_id", "item_id", "stretch").agg(
         F.max("item_windows").alias("n"), F.collect_set(F.struct("item_place", "place", "item_slot", "slot")).alias("found"))
-        .where(F.size("found") >= share * F.col("n")).select("doc_id", "item_id", "stretch", "n", F.explode("found").alias("at"))
+        .where(F.size("found") >= F.least(share * F.col("n"), F.lit(RUN))).select("doc_id", "item_id", "stretch", "n", F.explode("found").alias("at"))
         .select("doc_id", "item_id", "stretch", "n", "at", (F.col("at.place") - F.col("at.item_place")).alias("shift")))
-    # A window that stands in several places counts where most others line up with it.
-    line = Window.partitionBy("doc_id", "item_id", "stretch", "shift")
-    chosen = found.withColumn("length", F.count("*").over(line)).groupBy("doc_id", "item_id", "stretch", "at.item_place").agg(
-        F.max("n").alias("n"), F.max_by("at", F.struct("length", "shift")).alias("at"))
+    line = Window.partitionBy("doc_id", "item_id", "stretch", "shift").orderBy("at.item_place")
+    slots = F.collect_set(F.when(F.col("at.slot").isNotNull(), F.struct("at.item_slot", "at.slot"))).alias("slots")
+    runs = found.withColumn("run", F.col("at.item_place") - F.dense_rank().over(line)).groupBy("doc_id", "item_id", "stretch", "shift", "run").agg(
+        F.max("n").alias("n"), F.collect_set("at").alias("found"), F.size(F.collect_set("at.item_place")).alias("length"), slots)
+    excerpt = F.when((F.col("length") >= RUN) & _consistent("slots"), F.col("length") / F.col("n"))
+    # A window that stands in several places counts in the longest run.
+    chosen = (runs.select("doc_id", "item_id", "stretch", "shift", "n", "length", excerpt.alias("excerpt"), F.explode("found").alias("at"))
+              .groupBy("doc_id", "item_id", "stretch", "at.item_place").agg(
+                  F.max("n").alias("n"), F.max("excerpt").alias("excerpt"), F.max_by("at", F.struct("length", "shift")).alias("at")))
     judged = chosen.groupBy("doc_id", "item_id", "stretch").agg(
-        (F.count_distinct("at.place") / F.max("n")).alias("share"),
-        F.collect_set(F.when(F.col("at.slot").isNotNull(), F.struct("at.item_slot", "at.slot"))).alias("slots"))
-    return judged.where(F.col("share") >= share).where(_consistent("slots")).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
+        (F.size(F.collect_set("at.place")) / F.max("n")).alias("share"), F.max("excerpt").alias("excerpt"), slots)
+    whole = F.when((F.col("share") >= share) & _consistent("slots"), F.col("share"))
+    return (judged.select("doc_id", "item_id", F.greatest(whole, "excerpt").alias("share")).where("share IS NOT NULL")
+            .groupBy("doc_id", "item_id").agg(F.max("share").alias("share")))
 
 
 def _consistent(slots: str):

@@ -43,3 +43,11 @@ def test_finds_questions_with_more_words_or_longer_numbers(spark):
                                   (3, question.replace(" so", "").replace("both of", "both")), (4, "a box of pens costs 12 dollars and that is all")],
                                  "doc_id long, text string")
     assert {r.doc_id for r in find_leaks(docs, items).collect()} == {1, 2, 3}
+
+
+def test_finds_excerpts_of_long_questions(spark):
+    # A made-up question of words that all differ.
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(200)]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "see " + " ".join(words[90:105]) + " there"), (2, "see " + " ".join(words[90:98]) + " there")], "doc_id long, text string")
+    assert [r.doc_id for r in find_leaks(docs, items).collect()] == [1]
