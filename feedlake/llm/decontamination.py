@@ -5,7 +5,8 @@ placeholders, one for each run of the same type. Windows of canonical words meet
 join. Windows that stand in one stretch of a document and belong to one item are then judged together, also where
 words were put in or left out between them: enough of the item must be there, and its slots must be filled
 consistently, one value of the item for one value of the document. An excerpt of some length is a leak, however
-small its part of the item is.
+small its part of the item is. All this is done in two forms of the texts, as written and in lower case without
+names, as a copy may have other capitals; a match in either form is enough.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ UNITS = ("percent cents dollars euros pounds seconds minutes hours days weeks mo
 
 
 def template_windows(rows: DataFrame, text: str = "text") -> DataFrame:
-    """Replace `text` by one row for each window: `place` from 0, `h` of its canonical words, `slot` and `n_windows`.
+    """Replace `text` by one row for each window of each form: `form`, `place` from 0, `h` of its canonical words, `slot` and `n_windows`.
 
     `slot` is a hash of the first word as written if it is a placeholder, else null. Punctuation is white space.
     Neighbouring numbers are one word, and so are neighbouring names: 12.50 takes the place of 12.
@@ -32,15 +33,19 @@ def template_windows(rows: DataFrame, text: str = "text") -> DataFrame:
     """
     others = [c for c in rows.columns if c != text]
     plain = F.trim(F.regexp_replace(F.col(text), r"[^\p{L}\p{N}]+", " "))
-    joined = F.regexp_replace(F.regexp_replace(plain, r"(?<!\S)(\p{N}\S*) (?=\p{N})", "$1_"), r"(?<!\S)(\p{Lu}\S*) (?=\p{Lu})", "$1_")
+    joined = F.regexp_replace(plain, r"(?<!\S)(\p{N}\S*) (?=\p{N})", "$1_")
     numbers = F.regexp_replace("plain", r"(?<!\S)\p{N}\S*", "#number")
-    units = F.regexp_replace(numbers, rf"(?<=#number )(?:{'|'.join(UNITS)})(?!\S)", "#unit")
-    names = F.regexp_replace(units, r"(?<!\S)\p{Lu}\S*", "#name")
-    words = (rows.select(*others, joined.alias("plain")).select(*others, F.split("plain", " ").alias("written"), F.split(F.lower(names), " ").alias("canonical"))
+    units = F.regexp_replace(numbers, rf"#number (?i:{'|'.join(UNITS)})(?!\S)", "#number #unit")
+    named, typed = (F.regexp_replace(c, r"(?<!\S)(\p{Lu}\S*) (?=\p{Lu})", "$1_") for c in ("plain", "typed"))
+    names = F.regexp_replace(typed, r"(?<!\S)\p{Lu}\S*", "#name")
+    forms = F.array(F.struct(F.lit(0).alias("form"), named.alias("written"), F.lower(names).alias("canonical")),
+                    F.struct(F.lit(1).alias("form"), F.lower("plain").alias("written"), F.lower("typed").alias("canonical")))
+    words = (rows.select(*others, joined.alias("plain")).select(*others, "plain", units.alias("typed")).select(*others, F.explode(forms).alias("x"))
+             .select(*others, "x.form", F.split("x.written", " ").alias("written"), F.split("x.canonical", " ").alias("canonical"))
              .where(F.size("written") >= WINDOW))
     window = ", ".join(f"canonical[place + {i}]" for i in range(WINDOW))
-    return words.select(*others, "written", "canonical", F.explode(F.expr(f"sequence(0, size(written) - {WINDOW})")).alias("place")).select(
-        *others, "place", F.expr(f"xxhash64({window})").alias("h"),
+    return words.select(*others, "form", "written", "canonical", F.explode(F.expr(f"sequence(0, size(written) - {WINDOW})")).alias("place")).select(
+        *others, "form", "place", F.expr(f"xxhash64(form, {window})").alias("h"),
         F.expr("if(startswith(canonical[place], '#'), xxhash64(written[place]), null)").alias("slot"), F.expr(f"size(written) - {WINDOW - 1}").alias("n_windows"))
 
 
@@ -61,20 +66,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
     met = template_windows(docs.select("doc_id", "text")).drop("n_windows").join(items, "h")
     # Stretches overlap by half, so that windows whose offsets differ by up to `item_windows` share one.
     stretch = F.floor((F.col("place") - F.col("item_place")) / F.col("item_windows"))
-    found = (met.withColumn("stretch", F.explode(F.array(stretch - 1, stretch))).groupBy("doc_id", "item_id", "stretch").agg(
+    found = (met.withColumn("stretch", F.explode(F.array(stretch - 1, stretch))).groupBy("doc_id", "item_id", "form", "stretch").agg(
         F.max("item_windows").alias("n"), F.collect_set(F.struct("item_place", "place", "item_slot", "slot")).alias("found"))
-        .where(F.size("found") >= F.least(share * F.col("n"), F.lit(RUN))).select("doc_id", "item_id", "stretch", "n", F.explode("found").alias("at"))
-        .select("doc_id", "item_id", "stretch", "n", "at", (F.col("at.place") - F.col("at.item_place")).alias("shift")))
-    line = Window.partitionBy("doc_id", "item_id", "stretch", "shift").orderBy("at.item_place")
+        .where(F.size("found") >= F.least(share * F.col("n"), F.lit(RUN))).select("doc_id", "item_id", "form", "stretch", "n", F.explode("found").alias("at"))
+        .select("doc_id", "item_id", "form", "stretch", "n", "at", (F.col("at.place") - F.col("at.item_place")).alias("shift")))
+    line = Window.partitionBy("doc_id", "item_id", "form", "stretch", "shift").orderBy("at.item_place")
     slots = F.collect_set(F.when(F.col("at.slot").isNotNull(), F.struct("at.item_slot", "at.slot"))).alias("slots")
-    runs = found.withColumn("run", F.col("at.item_place") - F.dense_rank().over(line)).groupBy("doc_id", "item_id", "stretch", "shift", "run").agg(
+    runs = found.withColumn("run", F.col("at.item_place") - F.dense_rank().over(line)).groupBy("doc_id", "item_id", "form", "stretch", "shift", "run").agg(
         F.max("n").alias("n"), F.collect_set("at").alias("found"), F.size(F.collect_set("at.item_place")).alias("length"), slots)
     excerpt = F.when((F.col("length") >= RUN) & _consistent("slots"), F.col("length") / F.col("n"))
     # A window that stands in several places counts in the longest run.
-    chosen = (runs.select("doc_id", "item_id", "stretch", "shift", "n", "length", excerpt.alias("excerpt"), F.explode("found").alias("at"))
-              .groupBy("doc_id", "item_id", "stretch", "at.item_place").agg(
+    chosen = (runs.select("doc_id", "item_id", "form", "stretch", "shift", "n", "length", excerpt.alias("excerpt"), F.explode("found").alias("at"))
+              .groupBy("doc_id", "item_id", "form", "stretch", "at.item_place").agg(
                   F.max("n").alias("n"), F.max("excerpt").alias("excerpt"), F.max_by("at", F.struct("length", "shift")).alias("at")))
-    judged = chosen.groupBy("doc_id", "item_id", "stretch").agg(
+    judged = chosen.groupBy("doc_id", "item_id", "form", "stretch").agg(
         (F.size(F.collect_set("at.place")) / F.max("n")).alias("share"), F.max("excerpt").alias("excerpt"), slots)
     whole = F.when((F.col("share") >= share) & _consistent("slots"), F.col("share"))
     return (judged.select("doc_id", "item_id", F.greatest(whole, "excerpt").alias("share")).where("share IS NOT NULL")

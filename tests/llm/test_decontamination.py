@@ -51,3 +51,9 @@ def test_finds_excerpts_of_long_questions(spark):
     items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
     docs = spark.createDataFrame([(1, "see " + " ".join(words[90:105]) + " there"), (2, "see " + " ".join(words[90:98]) + " there")], "doc_id long, text string")
     assert [r.doc_id for r in find_leaks(docs, items).collect()] == [1]
+
+
+def test_finds_questions_in_other_letter_case(spark):
+    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    docs = spark.createDataFrame([(1, ITEMS[0][1].lower()), (2, ITEMS[0][1].upper()), (3, ITEMS[1][1].title()), (4, "LOUD " * 50_000)], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(1, 1), (2, 1), (3, 2)}
