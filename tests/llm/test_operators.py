@@ -95,3 +95,9 @@ def test_trees_learn_and_score_odd_texts(spark):
     marks = spark.createDataFrame([(i, i % 2) for i in range(150)] + [(900, None)], "doc_id long, quality int")
     scored = quality.score(docs, quality.train(docs, marks)).collect()
     assert all((r.score >= 0.5) == bool(r.doc_id % 2) for r in scored if r.doc_id < 200) and all(0 <= r.score <= 1 for r in scored)
+
+
+def test_copies_of_a_text_vote_once(spark):
+    texts = spark.createDataFrame([("a few plain words",)] * 5 + [("other words",)], "text string")
+    votes = simhash.count_votes(texts).drop("text_key")
+    assert sorted(votes.collect()) == sorted(simhash.count_votes(texts.distinct()).drop("text_key").collect())
