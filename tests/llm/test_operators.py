@@ -101,3 +101,11 @@ def test_copies_of_a_text_vote_once(spark):
     texts = spark.createDataFrame([("a few plain words",)] * 5 + [("other words",)], "text string")
     votes = simhash.count_votes(texts).drop("text_key")
     assert sorted(votes.collect()) == sorted(simhash.count_votes(texts.distinct()).drop("text_key").collect())
+
+
+def test_long_secrets_are_found_whole(spark):
+    # Made-up credentials.
+    key, blob, name = "AKIA" + "ABCDEFGH23456789", "aB3dE5gH7jK9mN1pQ3sT5vW7xY9z" * 40, "user=" + "ab.cd" * 50
+    text = f"id {key} then {blob} for {name} end"
+    docs = spark.createDataFrame([(1, text), (2, f"only {blob}")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in secrets.redact(docs).collect()} == {1: "id [secret] then [secret] for [secret] end", 2: f"only {blob}"}
