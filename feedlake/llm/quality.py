@@ -45,9 +45,10 @@ def statistics(texts: pa.Array) -> np.ndarray:
             if a == b:
                 continue
             _, seen = np.unique(words.hashes[a:b], return_counts=True)
-            part = min(b - a, 100)
+            # Distinct words of each stretch of 100 words, over the whole text.
+            fresh = sum(len(np.unique(words.hashes[i:min(i + 100, b)])) for i in range(a, b, 100))
             lines = words.data[x:y].tobytes().split(b"\n")
-            extra[i] = (len(seen) / (b - a), seen.max() / (b - a), len(np.unique(words.hashes[a:a + part])) / part,
+            extra[i] = (len(seen) / (b - a), seen.max() / (b - a), fresh / (b - a),
                         len(set(lines)) / len(lines), len(lines), (y - x) / len(lines))
         mean = _per_text(length, words.bounds) / per_word
         square = _per_text(length.astype(float) ** 2, words.bounds) / per_word

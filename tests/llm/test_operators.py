@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
 from feedlake.llm import bpe, ordering, quality, secrets, sharding, simhash, trees, urls
@@ -109,3 +110,9 @@ def test_long_secrets_are_found_whole(spark):
     text = f"id {key} then {blob} for {name} end"
     docs = spark.createDataFrame([(1, text), (2, f"only {blob}")], "doc_id long, text string")
     assert {r.doc_id: r.text for r in secrets.redact(docs).collect()} == {1: "id [secret] then [secret] for [secret] end", 2: f"only {blob}"}
+
+
+def test_late_repetition_reaches_the_statistics():
+    fresh = [f"w{i}" for i in range(100)]
+    early, late = quality.statistics(pa.array([" ".join(fresh), " ".join(fresh + ["again"] * 300)]))[:, -4]
+    assert early == 1 and late == (100 + 3) / 400
