@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import bpe, decontamination, jaccard, ordering, packing, passages, quality, secrets, sharding, simhash, urls
+from feedlake.llm import bpe, codebooks, decontamination, infill, jaccard, ordering, packing, passages, quality, secrets, sharding, simhash, urls
+from feedlake.llm.totals import with_total
 from feedlake.session import work_dir
 
 
@@ -112,3 +114,17 @@ def recurring_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold a benchmark question, as written or with other numbers, names or units."""
     return decontamination.find_leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, with what they lose by vector and by label."""
+    codes, books = codebooks.compress(_table(spark, base_dir, "embeddings"), parts=8, entries=16, rounds=6, scale=4096)
+    numbers = ",".join(str(x) for x in books.ravel().tolist())
+    return with_total(codes, "label", "error", "label_error").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def infilling_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document rearranged for training a model to fill gaps, as digests of the new text and of the original restored from it."""
+    found = infill.digests(infill.new_texts_in_pieces(_table(spark, base_dir, "documents")))
+    return found.withColumnRenamed("n_units", "n")
