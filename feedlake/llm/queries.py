@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import bpe, codebooks, decontamination, infill, jaccard, ordering, packing, passages, quality, secrets, sharding, simhash, urls
+from feedlake.llm import bpe, codebooks, decontamination, infill, jaccard, ordering, packing, passages, quality, secrets, sharding, simhash, toxicity, urls
 from feedlake.llm.totals import with_total
 from feedlake.session import work_dir
 
@@ -128,3 +128,11 @@ def infilling_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document rearranged for training a model to fill gaps, as digests of the new text and of the original restored from it."""
     found = infill.digests(infill.new_texts_in_pieces(_table(spark, base_dir, "documents")))
     return found.withColumnRenamed("n_units", "n")
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the ids is never trained on, to measure the model."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.train(docs, _table(spark, base_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
