@@ -2,8 +2,8 @@
 
 Two documents link when their sets of word n-grams overlap enough (Jaccard similarity). The join works on
 distinct sets, so exact copies cost one member each. Every set is put in one global order, rare shingles
-first; two sets that are similar enough must then share a shingle among the first few of both. Pairs that
-meet there pass a length, a positional and a suffix filter, and each pair left is compared once in full.
+first; two sets that are similar enough must then share a shingle among the first few of both, and large sets
+several. Pairs that meet there pass a length, a positional and a suffix filter before they are compared in full.
 
 Groups of many near copies would give pairs by the square of their size. Each shingle's most central set
 (the one where it comes earliest) is compared first; only sets that this leaves in different components
@@ -13,6 +13,7 @@ are then paired with each other, which loses no component.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,9 @@ from feedlake.llm.prefilter import likely_in
 from feedlake.llm.words import mix, split_words, window_hashes
 from feedlake.session import work_dir
 
-FREQUENCY_BITS = 16  # shingles are counted in this many groups by hash, whatever the size of the corpus
+FREQUENCY_BITS = 16  # words, and shingles, are counted in 2**16 groups each by hash, whatever the size of the corpus
+LOG_STEPS = 16  # logarithms of frequencies are whole numbers of this part of a bit, so that equal shingles have equal sums
+SHARED_STEP = 128  # for this many shingles in a set, similar sets must share one more in their prefixes
 SKETCH_WORDS = 4
 SETS = ("doc_id long, n_shingles long, same1 long, same2 long, prefix array<long>, "
         + ", ".join(f"sketch{i} long" for i in range(SKETCH_WORDS)) + ", sketch array<long>")
@@ -37,26 +40,55 @@ def _shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     return window_hashes(hashes, size)
 
 
+@dataclass
+class Frequencies:
+    """How often words and shingles occur, by groups of hashes, as far as the order of shingles needs it."""
+
+    word: np.ndarray      # logarithm of a word's share of all words
+    shingle: np.ndarray   # class of the shingles that stand out from their group's usual count
+    total: int            # logarithm of the number of words
+
+    def classes(self, words: np.ndarray, shingles: np.ndarray, size: int) -> np.ndarray:
+        """A class from 0 (rare) to 63 (frequent) for each shingle of a text.
+
+        Most shingles are about as frequent as their words make them. Set phrases are more frequent; their own counts show.
+        """
+        if len(words) < size:
+            return np.zeros(len(shingles), np.uint64)
+        sums = np.concatenate([[0], np.cumsum(self.word[words >> np.uint64(64 - FREQUENCY_BITS)])])
+        expected = (self.total + sums[size:] - sums[:-size]) // LOG_STEPS
+        return np.maximum(_class_of(expected), self.shingle[shingles >> np.uint64(64 - FREQUENCY_BITS)]).astype(np.uint64)
+
+
+def _class_of(log_count: np.ndarray) -> np.ndarray:
+    return np.clip(log_count + 32, 0, 63).astype(np.int64)
+
+
 def _count_groups(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << FREQUENCY_BITS, np.int64)
+        groups = 1 << FREQUENCY_BITS
+        total = np.zeros(2 * groups, np.int64)
         for batch in batches:
             for _, words in split_words(batch.column(0), lower=True):
-                shingles = window_hashes(words.hashes, size) >> np.uint64(64 - FREQUENCY_BITS)
-                total += np.bincount(shingles.astype(np.int64), minlength=len(total))
+                for first, hashes in (0, words.hashes), (groups, window_hashes(words.hashes, size)):
+                    total[first:first + groups] += np.bincount((hashes >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64), minlength=groups)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
     return run
 
 
-def _frequency_classes(docs: DataFrame, size: int) -> np.ndarray:
-    """A class from 0 (usual) to 63 (most frequent) for every group of shingle hashes, from all documents."""
+def _frequencies(docs: DataFrame, size: int) -> Frequencies:
+    """Counts of all documents' words and shingles."""
     rows = (docs.select("text").mapInArrow(_count_groups(size), "slot long, n long")
-            .groupBy("slot").agg(F.sum("n").alias("n")).collect())  # at most 2**FREQUENCY_BITS rows
-    counts = np.ones(1 << FREQUENCY_BITS)
-    for slot, n in rows:
-        counts[slot] = n
-    return np.clip(np.log2(counts / counts.mean()) * 4, 0, 63).astype(np.uint64)
+            .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())  # at most 2 * 2**FREQUENCY_BITS rows
+    counts = np.zeros(2 << FREQUENCY_BITS)
+    counts[rows["slot"].to_numpy()] = rows["n"].to_numpy()
+    words, shingles = np.split(counts, 2)
+    middle, high = np.quantile(shingles, [0.5, 0.84])
+    extra = shingles - middle - 4 * (high - middle)  # beyond what chance explains
+    total = max(1.0, words.sum())
+    return Frequencies(np.round(np.log2(np.maximum(words, 1) / total) * LOG_STEPS).astype(np.int64),
+                       np.where(extra > 0, _class_of(np.log2(np.maximum(extra, 1))), 0), int(np.log2(total) * LOG_STEPS))
 
 
 def _sketch(tokens: np.ndarray, size: int) -> np.ndarray:
@@ -69,7 +101,7 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, values)]), pa.int32()), pa.array(np.concatenate(values)))
 
 
-def _build_sets(size: int, percent: int, classes: np.ndarray):
+def _build_sets(size: int, percent: int, frequencies: Frequencies):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words in split_words(batch.column(1), lower=True):
@@ -77,12 +109,12 @@ def _build_sets(size: int, percent: int, classes: np.ndarray):
                 counts, same, prefixes, sketches, wide = [], [], [], [], []
                 for a, b in zip(words.bounds[:-1], words.bounds[1:]):
                     shingles = _shingles(words.hashes[a:b], size)
-                    order = classes[shingles >> np.uint64(64 - FREQUENCY_BITS)]
+                    order = frequencies.classes(words.hashes[a:b], shingles, size)
                     tokens = np.unique((order << np.uint64(58)) | (shingles & np.uint64((1 << 58) - 1)))
                     n = len(tokens)
                     counts.append(n)
                     same.append((np.add.reduce(mix(tokens)), np.add.reduce(mix(~tokens))))
-                    prefixes.append(tokens[:n - (percent * n + 99) // 100 + 1].view(np.int64) if n else tokens.view(np.int64))
+                    prefixes.append(tokens[:n - (percent * n + 99) // 100 + 1 + n // SHARED_STEP].view(np.int64) if n else tokens.view(np.int64))
                     sketches.append(_sketch(tokens, 64 * SKETCH_WORDS))
                     wide.append(_sketch(tokens, max(64 * SKETCH_WORDS, 1 << int(n // 2).bit_length())))
                 same = np.array(same, np.uint64).view(np.int64)
@@ -121,10 +153,14 @@ def _may_link(percent: int, positions: bool) -> str:
     differ = " + ".join(f"bit_count(x.sketch{i} ^ y.sketch{i})" for i in range(SKETCH_WORDS))
     tests = [f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)",
              f"({total} - ({differ})) * {100 + percent} >= 2 * {needed}"]
-    if positions:
-        most = "(least(x.pos, y.pos) + 1 + least(x.n_shingles - x.pos, y.n_shingles - y.pos) - 1)"
-        tests.insert(1, f"{most} * {100 + percent} >= {needed}")
-    return " AND ".join(tests)
+    return " AND ".join([_places_allow("x", "y", percent), *tests[1:]] if positions else tests)
+
+
+def _places_allow(x: str, y: str, percent: int) -> str:
+    """SQL test of two sets by their sizes and the places of one shared shingle: can the rest make them similar?"""
+    most = f"(least({x}.pos, {y}.pos) + least({x}.n_shingles - {x}.pos, {y}.n_shingles - {y}.pos))"
+    return (f"100 * least({x}.n_shingles, {y}.n_shingles) >= {percent} * greatest({x}.n_shingles, {y}.n_shingles)"
+            f" AND {most} * {100 + percent} >= {percent} * ({x}.n_shingles + {y}.n_shingles)")
 
 
 def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -139,7 +175,7 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     if not 50 <= percent <= 100:
         raise ValueError("percent must lie between 50 and 100")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = docs.mapInArrow(_build_sets(size, percent, _frequency_classes(docs, size)), SETS).checkpoint()
+    sets = docs.mapInArrow(_build_sets(size, percent, _frequencies(docs, size)), SETS).checkpoint()
     same = ["n_shingles", "same1", "same2"]
     classes = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("set_id"))
     kept = sets.where("n_shingles > 0").join(classes, same).where("doc_id = set_id").dropDuplicates(["set_id"])
@@ -148,21 +184,24 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     shared = (kept.select("set_id", "n_shingles", F.posexplode("prefix").alias("pos", "token"))
               .select("*", F.expr(f"min(struct(pos, n_shingles, set_id)) {by_token}").alias("centre"))
               .select("*", F.expr(f"max(set_id) {by_token} <> min(set_id) {by_token}").alias("met"))
-              .where("met").select("set_id", "n_shingles", "pos", "token", F.col("centre.set_id").alias("centre")))
+              .where("met").alias("own").select("set_id", "n_shingles", "pos", "token", F.col("centre.set_id").alias("centre"),
+                                                F.expr(_places_allow("own", "centre", percent)).alias("near")))
     shared = _stored(shared)
     sketches = kept.select("set_id", "n_shingles", *(f"sketch{i}" for i in range(SKETCH_WORDS)), "sketch").checkpoint()
 
-    pairs = shared.where("set_id <> centre").select(F.col("centre").alias("a"), F.col("set_id").alias("b"))
+    pairs = shared.where("set_id <> centre AND near").select(F.col("centre").alias("a"), F.col("set_id").alias("b"))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     central = _verified(docs, _plausible(pairs, sketches, percent), size, percent).checkpoint()
     groups = connected_components(central)
 
-    rest = (shared.drop("centre").join(groups, F.expr("set_id = node"), "left")
+    rest = (shared.drop("centre", "near").join(groups, F.expr("set_id = node"), "left")
             .withColumn("group", F.coalesce("component", "set_id")).drop("node", "component"))
     open_tokens = rest.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("token")
     rest = rest.join(open_tokens, "token").join(sketches.drop("n_shingles", "sketch"), "set_id")
     pairs = (rest.alias("x").join(rest.alias("y"), F.expr(f"x.token = y.token AND x.group < y.group AND {_may_link(percent, positions=True)}"))
-             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
+             .groupBy(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
+             .agg(F.count("*").alias("met"), F.first(F.least("x.n_shingles", "y.n_shingles")).alias("smaller"))
+             .where(f"met > smaller div {SHARED_STEP}").select("a", "b"))
     groups = connected_components(central.union(_verified(docs, _plausible(pairs, sketches, percent), size, percent)))
 
     named = classes.join(groups, F.expr("set_id = node"), "left").select(*same, F.coalesce("component", "set_id").alias("component_id"))
