@@ -23,22 +23,27 @@ def fingerprints(texts: DataFrame, text: str = "text") -> DataFrame:
     half = BITS // 2
     bits = [f"if(2 * (v{i % half} {'& 4294967295L' if i < half else '>> 32'}) > total, {1 << i if i < 63 else -(1 << 63)}L, 0L)" for i in range(BITS)]
     bits[63] = bits[63].replace(f"{-(1 << 63)}L", "shiftleft(1L, 63)")
-    return count_votes(texts, text).select("text_key", F.expr(" | ".join(bits)).alias("fingerprint"))
+    return _votes_by_row(texts, text).select("text_key", F.expr(" | ".join(bits)).alias("fingerprint")).dropDuplicates(["text_key"])
 
 
 def count_votes(texts: DataFrame, text: str = "text") -> DataFrame:
     """`(text_key, total, v0, v1, ...)`: the weight of all votes of each distinct text, and of those for each bit.
 
     `v0` holds the votes for bit 0 in its lower half and those for bit 32 in its upper half, and so on. This holds
-    for texts of up to a hundred million words, however many copies there are: only one of them votes.
+    for texts of up to a hundred million words, however many copies there are: one of them counts.
     """
-    distinct = texts.select(text_key(text).alias("text_key"), F.coalesce(F.col(text), F.lit("")).alias("text")).dropDuplicates(["text_key"])
-    words = distinct.select("text_key", F.split("text", r"[ \t\n\x0B\f\r]+").alias("words"))
-    pairs = words.select("text_key", "words", F.explode(F.expr("sequence(0, greatest(size(words) - 2, 0))")).alias("i")).select(
-        "text_key", F.expr("xxhash64(get(words, i), get(words, i + 1))").alias("h"),
+    return _votes_by_row(texts, text).dropDuplicates(["text_key"])
+
+
+def _votes_by_row(texts: DataFrame, text: str) -> DataFrame:
+    """The votes of every row. They are summed where the text lies, so that only sums are shuffled."""
+    words = texts.select(text_key(text).alias("text_key"), F.monotonically_increasing_id().alias("row"),
+                         F.split(F.coalesce(F.col(text), F.lit("")), r"[ \t\n\x0B\f\r]+").alias("words"))
+    pairs = words.select("text_key", "row", "words", F.explode(F.expr("sequence(0, greatest(size(words) - 2, 0))")).alias("i")).select(
+        "text_key", "row", F.expr("xxhash64(get(words, i), get(words, i + 1))").alias("h"),
         F.expr("1L + least(7, char_length(get(words, i)) div 2) + least(7, coalesce(char_length(get(words, i + 1)), 0) div 2)").alias("weight"))
-    return pairs.groupBy("text_key").agg(
-        F.sum("weight").alias("total"), *(F.expr(f"sum((shiftrightunsigned(h, {i}) & 4294967297L) * weight)").alias(f"v{i}") for i in range(BITS // 2)))
+    return pairs.groupBy("text_key", "row").agg(
+        F.sum("weight").alias("total"), *(F.expr(f"sum((shiftrightunsigned(h, {i}) & 4294967297L) * weight)").alias(f"v{i}") for i in range(BITS // 2))).drop("row")
 
 
 def text_key(text: str):
