@@ -18,7 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.llm.prefilter import mark_likely
+
 REACH = 300  # characters between two parts of one credential
+COPY_SHARES = 16  # tasks that the copies of one text are dealt over
 
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ["assign", "access", "hex", "identifier", "random", "endpoint"]
@@ -64,8 +67,8 @@ def find_parts(text: str) -> list[tuple[int, int, int]]:
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())]))
     for batch in batches:
-        parts = [[dict(zip(("kind", "start", "end"), part)) for part in find_parts(text.as_py() or "")] for text in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(parts, kind)], ["doc_id", "parts"])
+        parts = [[dict(zip(("kind", "start", "end"), part)) for part in find_parts(text.as_py() or "")] for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(parts, kind)], ["doc_id", "row", "text_key", "parts"])
 
 
 def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
@@ -73,24 +76,34 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
     `spans` are in order of start, then kind, and empty for a null, empty or clean text. Positions are code
     points. A weak part is reported if a part of another role begins or ends within `reach` characters.
-    Rows that repeat a doc_id with different texts share the parts that they link with. Other columns are
+    Every row is judged by its own text, also where several have one doc_id or none. Other columns are
     ignored; no rows give no rows.
     """
-    found = docs.select(F.col("doc_id").alias("doc_id"), "text").mapInArrow(_scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, parts {PARTS}")
+    return _spans_by_row(docs, reach).select("doc_id", "spans")
+
+
+def _text_key():
+    return F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
+
+
+def _spans_by_row(docs: DataFrame, reach: int) -> DataFrame:
+    """`(doc_id, text_key, spans)` of every row."""
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _text_key().alias("text_key"), "text")
+    found = rows.mapInArrow(_scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row long, text_key string, parts {PARTS}")
     found = found.checkpoint()
     weak = f"exists(parts, p -> p.kind >= {len(STRONG)})"
     roles = F.create_map(*(F.lit(x) for i, kind in enumerate(KINDS) for x in (i, ROLES[kind])))
-    parts = (found.where(weak).where("size(parts) > 1").select("doc_id", F.explode("parts").alias("part")).distinct()
+    parts = (found.where(weak).where("size(parts) > 1").select("row", F.explode("parts").alias("part"))
              .withColumn("role", roles[F.col("part.kind")]))
     cell = lambda place: F.floor(F.col(place) / reach)
-    ends = parts.select("doc_id", "role", F.explode(F.array("part.start", "part.end")).alias("place"))
-    cells = (ends.groupBy("doc_id", "role", cell("place").alias("cell")).agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    ends = parts.select("row", "role", F.explode(F.array("part.start", "part.end")).alias("place"))
+    cells = (ends.groupBy("row", "role", cell("place").alias("cell")).agg(F.min("place").alias("first"), F.max("place").alias("last"))
              .withColumn("cell", F.explode(F.expr("sequence(cell - 1, cell + 1)"))).withColumnRenamed("role", "other"))
     asked = parts.where(F.col("part.kind") >= len(STRONG)).withColumn("place", F.explode(F.array("part.start", "part.end"))).withColumn("cell", cell("place"))
     near = F.expr(f"role <> other AND (abs(first - place) <= {reach} OR abs(last - place) <= {reach} OR place BETWEEN first AND last)")
-    linked = asked.join(cells, ["doc_id", "cell"]).where(near).groupBy("doc_id").agg(F.collect_set("part").alias("linked"))
+    linked = asked.join(cells, ["row", "cell"]).where(near).groupBy("row").agg(F.collect_set("part").alias("linked"))
     kinds = F.array(*map(F.lit, KINDS))
-    return found.join(linked, "doc_id", "left").select("doc_id", F.transform(
+    return found.join(linked, "row", "left").select("doc_id", "text_key", F.transform(
         F.filter("parts", lambda p: (p.kind < len(STRONG)) | F.coalesce(F.array_contains("linked", p), F.lit(False))),
         lambda p: F.struct(F.get(kinds, p.kind).alias("kind"), p.start.alias("start"), p.end.alias("end"))).alias("spans"))
 
@@ -98,9 +111,12 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 def redact(docs: DataFrame, mark: str = "[secret]", reach: int = REACH) -> DataFrame:
     """The same rows with every reported span of `text` replaced by `mark`; clean texts stay as they are.
 
-    Endpoints stay: they are reported as context of a secret, not as one.
+    Endpoints stay: they are reported as context of a secret, not as one. Spans meet their texts by the text itself, so
+    rows without an id, or with another's, are redacted like any. Only texts that may hold a secret are shuffled.
     """
-    spans = find_secrets(docs, reach).select("doc_id", F.expr("filter(spans, s -> s.kind <> 'endpoint')").alias("_spans")).where("size(_spans) > 0")
+    spans = _spans_by_row(docs, reach).select(F.col("text_key").alias("_key"), F.expr("filter(spans, s -> s.kind <> 'endpoint')").alias("_spans"))
+    spans = spans.where("size(_spans) > 0").dropDuplicates(["_key"]).checkpoint()
+    marked = mark_likely(docs.withColumn("_key", _text_key()), spans, "_key", "_likely")
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("done"))
 
     def cut(done, span):
@@ -109,5 +125,8 @@ def redact(docs: DataFrame, mark: str = "[secret]", reach: int = REACH) -> DataF
         return F.struct(new.alias("text"), F.greatest(span.end, done.done).alias("done"))
 
     clean = F.aggregate("_spans", start, cut, lambda done: F.concat(done.text, F.expr("''"), F.substring(F.col("text"), (done.done + 1).cast("int"), F.length("text"))))
-    return (docs.join(spans.dropDuplicates(["doc_id"]), "doc_id", "left")
-            .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns))
+    # Copies of one text are dealt over several tasks.
+    held = marked.where("_likely").withColumn("_deal", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_SHARES)).cast("int"))
+    spans = spans.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.lit(COPY_SHARES - 1))))
+    held = held.join(spans, ["_key", "_deal"], "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean))
+    return marked.where("NOT _likely").select(*docs.columns).union(held.select(*docs.columns))
