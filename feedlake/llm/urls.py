@@ -37,16 +37,17 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: s
     of the added names are replaced. An empty rule table leaves every URL to `default`.
     """
     rules = rules.select("host", "path", "verdict").where("host <> '' AND path IS NOT NULL").distinct()
-    # A path is cut after each slash, as rules mostly are, and at the lengths of the rules that end elsewhere:
-    # a handful of numbers, no more than the longest rule has characters.
-    lengths = sorted(r[0] for r in rules.where("path NOT LIKE '%/'").select(F.char_length("path")).distinct().collect())
+    # Only expressions as long as some rule are built, however many parts a URL has: paths by their characters, hosts by
+    # their labels. These are a handful of numbers, no more than the longest rule has characters.
+    lengths, depths = (sorted(r[0] for r in rules.select(size).distinct().collect()) for size in (F.char_length("path"), F.size(F.split("host", r"\."))))
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     pages = pages.select(*kept, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
 
-    places = (F.expr("filter(sequence(1, greatest(char_length(path), 1)), i -> substring(path, i, 1) = '/')"))
-    paths = F.transform(F.array_union(places, F.array(*map(F.lit, lengths)).cast("array<int>")), lambda i: F.substring(F.col("path"), F.lit(1), i))
-    labels = F.split("host", r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    def sizes(found: list[int]):
+        return F.array(*map(F.lit, found)).cast("array<int>")
+
+    paths = F.transform(F.filter(sizes(lengths), lambda n: n <= F.char_length("path")), lambda n: F.substring(F.col("path"), F.lit(1), n))
+    hosts = F.transform(F.filter(sizes(depths), lambda n: n <= F.size(F.split("host", r"\."))), lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
     sites = (pages.select("host", "path").where("host <> ''").distinct()
              .select("host", "path", F.explode(hosts).alias("site"), paths.alias("starts"))
              .select("host", "path", "site", F.explode(F.array_distinct("starts")).alias("start"))

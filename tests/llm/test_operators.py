@@ -66,6 +66,22 @@ def test_longest_url_rule_wins(spark):
     assert urls.filter_urls(df, table.limit(0)).where("rule IS NOT NULL").count() == 0
 
 
+def test_urls_with_very_many_parts(spark):
+    table = spark.createDataFrame([("net", "/a/", "block"), ("b.net", "/", "allow")], "host string, path string, verdict string")
+    pages = [("http://x.net" + "/a" * 100_000, "net/a/"), ("http://" + "a." * 50_000 + "b.net/", "b.net/"), ("http://" + "/" * 100_000, None)]
+    found = urls.filter_urls(spark.createDataFrame([(u, r) for u, r in pages], "url string, want string"), table).collect()
+    assert len(found) == 3 and all(r.rule == r.want for r in found)
+
+
+def test_rows_are_redacted_by_their_own_text(spark):
+    # Made-up credentials.
+    key = "AKIA" + "ABCDEFGH23456789"
+    rows = [(1, f"first {key} end"), (1, f"a longer beginning, then {key}"), (1, "clean text of the same id"), (None, f"no id {key}"), (None, None), (2, f"first {key} end")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, spans string")
+    assert sorted(map(str, secrets.redact(docs).collect())) == sorted(map(str, spark.createDataFrame(
+        [(i, t and t.replace(key, "[secret]"), "x") for i, t in rows], docs.schema).collect()))
+
+
 def test_fingerprints_and_radius_search(spark):
     rng = np.random.default_rng(1)
     base = [int(x) for x in rng.integers(-2**63, 2**63 - 1, 40)]
