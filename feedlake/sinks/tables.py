@@ -3,36 +3,37 @@
 A table is a Parquet folder created once with its schema. ``append_batch`` refuses to
 create a missing table and writes each batch under its own ``_batch`` partition with
 dynamic partition overwrite, so a retried or replayed batch replaces its earlier rows
-instead of adding them twice.
+instead of adding them twice. ``replace_range`` rebuilds the rows of a time range.
 """
 
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from feedlake.sinks import ranges
+
 BATCH_COLUMN = "_batch"
+FOLDER_MARK = "folder"  # in the stored schema, marks the columns that rows are stored by
 SCHEMA_FOLDER = "_schema"  # readers of the table's rows skip names that begin with an underscore
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
+    return ranges.exists(spark, path)
 
 
-def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Create an empty table with ``schema`` (plus the batch column), which is stored beside the rows."""
-    full = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
-    spark.createDataFrame([], full).write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(path)
+def create_table(spark: SparkSession, path: str, schema: StructType, folders: tuple[str, ...] = ()) -> None:
+    """Create an empty table with ``schema`` (plus the batch column), which is stored beside the rows.
+
+    Rows are stored in folders by the columns ``folders``, so that a filter on them opens no other files.
+    """
+    fields = [StructField(f.name, f.dataType, f.nullable, {FOLDER_MARK: True}) if f.name in folders else f for f in schema.fields]
+    full = StructType([*fields, StructField(BATCH_COLUMN, LongType())])
+    spark.createDataFrame([], full).write.mode("errorifexists").partitionBy(*folders, BATCH_COLUMN).parquet(path)
     spark.createDataFrame([(full.json(),)], "value string").coalesce(1).write.text(f"{path}/{SCHEMA_FOLDER}")
 
 
@@ -43,12 +44,31 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
         raise FileNotFoundError(f"table {path} does not exist; create it before appending")
     (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BATCH_COLUMN).parquet(path))
+       .partitionBy(*(f.name for f in _schema(spark, path) if FOLDER_MARK in f.metadata), BATCH_COLUMN).parquet(path))
+
+
+def replace_range(df: DataFrame, path: str, time: str, start: datetime, end: datetime) -> None:
+    """Put ``df`` in the place of the table's rows of [``start``, ``end``); all other rows stay as they are.
+
+    ``time`` names the timestamp column that decides. Until all rows are written, readers see the old ones; a run that
+    is broken off changes nothing.
+    """
+    batch = ranges.new_batch()
+    append_batch(df, path, batch)
+    ranges.commit(_all_rows(df.sparkSession, path), path, BATCH_COLUMN, batch, f"unix_micros({time})", start, end)
+
+
+def _schema(spark: SparkSession, path: str) -> StructType:
+    return StructType.fromJson(json.loads(spark.read.text(f"{path}/{SCHEMA_FOLDER}").first()[0]))
+
+
+def _all_rows(spark: SparkSession, path: str) -> DataFrame:
+    schema = _schema(spark, path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read(spark: SparkSession, path: str, keep_batch: bool = False) -> DataFrame:
-    schema = StructType.fromJson(json.loads(spark.read.text(f"{path}/{SCHEMA_FOLDER}").first()[0]))
-    df = spark.read.schema(schema).parquet(path)
+    df = ranges.current(_all_rows(spark, path), path, BATCH_COLUMN)
     return df if keep_batch else df.drop(BATCH_COLUMN)
 
 

@@ -1,10 +1,13 @@
 import os
 import time
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from feedlake.plans import transfer_feed, transfers
 from feedlake.plans.archive import read_archive, write_archive
 from feedlake.session import work_dir
 from feedlake.sinks import tables
@@ -63,3 +66,35 @@ def test_empty_table_reads_back(spark):
     tables.append_batch(spark.createDataFrame([(1, ["x"])], frame.schema), path, 1)
     tables.append_batch(spark.createDataFrame([(1, ["x"])], frame.schema), path, 1)
     assert [tuple(r) for r in tables.read(spark, path).collect()] == [(1, ["x"])]
+
+
+def test_feed_equals_one_batch_after_a_stop_and_a_repair(spark, folder_table, small_dir):
+    """Three micro-batches, the second stopped between two tables; then two days are run again."""
+    root, layers = work_dir(spark, "test-feed"), transfers._feed(spark, small_dir)
+
+    def stop(table, batch):
+        if (table, batch) == ("trusted", 1):
+            raise RuntimeError("stopped")
+
+    with pytest.raises(StreamingQueryException):
+        feed.run_transfer_feed(spark, folder_table, root, layers, max_files_per_trigger=1, on_append=stop)
+    feed.run_transfer_feed(spark, folder_table, root, layers, max_files_per_trigger=1)
+    everything = read_messages(spark, f"{folder_table}/transfer_messages.parquet")
+    outcomes = transfer_feed.feed_outcomes(distinct_messages(everything), layers).persist()
+    wanted = {name: rows_as_text(frame) for name, frame in feed._sink_frames(outcomes).items()}
+
+    def check():
+        assert read_archive(spark, f"{root}/tables/archive").count() == everything.count()
+        for name, rows in wanted.items():
+            assert rows_as_text(tables.read(spark, f"{root}/tables/{name}")) == rows, name
+
+    check()
+    start, end = datetime(2026, 3, 10), datetime(2026, 3, 12)
+    days = feed.backfill(spark, folder_table, root, layers, start, end)
+    assert {r[0] for r in days.select("message_id").collect()} == {r[0] for r in everything.where(F.col("publish_time").between(start, end - timedelta(microseconds=1))).select("message_id").collect()}
+    check()
+    outcomes.unpersist()
+
+
+def rows_as_text(frame):
+    return sorted(r[0] for r in frame.select(F.to_json(F.struct("*"))).collect())
