@@ -32,6 +32,21 @@ def to_error_rows(df: DataFrame, table_id: Column | str, table_row: Column, erro
     )
 
 
+def validation_failures(df: DataFrame, table_id: str, table_row: Column, keep: tuple[str, ...] = ("message_id",)) -> DataFrame:
+    """Error records of validated rows: one for a status other than clean, and one for a ``refusal`` by the sink.
+
+    ``df`` holds the columns of ``validate_rows``, ``refusal`` and ``publish_time``; ``table_row`` is the validated
+    document as text. A refused row is told as the row that the sink saw.
+    """
+    def record(row: Column, error: str, error_type: Column) -> Column:
+        return F.struct(*keep, F.lit(table_id).alias("table_id"), row.alias("table_row"), F.col(error).alias("error"),
+                        error_type.alias("error_type"), F.col("publish_time").alias("err_timestamp"))
+
+    found = F.array(F.when(F.col("status") != "clean", record(table_row, "error", F.col("status"))),
+                    F.when(F.col("refusal").isNotNull(), record(F.to_json("row"), "refusal", F.lit(SINK_ERROR))))
+    return df.select(F.inline(F.filter(found, lambda x: x.isNotNull())))
+
+
 def _array_has_null(c: Column) -> Column:
     return F.coalesce(F.exists(c, lambda x: x.isNull()), F.lit(False))
 

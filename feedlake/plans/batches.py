@@ -66,10 +66,26 @@ def capture_sink_rejects_job(spark, base_dir):
 
 
 def load_stock_counts_job(spark, base_dir):
-    """Stock-count rows written to the table: validated, not refused by the sink."""
+    """Stock-count rows written to the table: validated, not refused by the sink. Failures go to its error table."""
+    return load_stock_counts(spark, base_dir, f"{work_dir(spark, 'stock')}/stock_counts")
+
+
+def load_stock_counts(spark, base_dir, path: str) -> DataFrame:
     v, _ = _validated_counts(spark, base_dir)
-    good = keep_where(v, F.col("row_written") & F.col("refusal").isNull(), ["message_id", "position", "row"])
-    return tables.load(good.select("message_id", "position", "row.*"), f"{work_dir(spark, 'stock')}/stock_counts")
+    return _load(v, to_error_rows_job(spark, base_dir), path, ("message_id", "position"))
+
+
+def _load(validated: DataFrame, undecoded: DataFrame | None, path: str, keys: tuple[str, ...] = ("message_id",)) -> DataFrame:
+    """Store validated documents in the table ``path``, and all failures in its error table."""
+    validated = validated.persist()
+    try:
+        good = keep_where(validated, F.col("row_written") & F.col("refusal").isNull(), [*keys, "row"])
+        failed = E.validation_failures(validated, path.rsplit("/", 1)[-1], J.canonical_object(F.col("doc")))
+        if undecoded is not None:
+            failed = failed.unionByName(undecoded)
+        return tables.load(good.select(*keys, "row.*"), path, failed)
+    finally:
+        validated.unpersist()
 
 
 def _orders(spark, base_dir) -> DataFrame:
@@ -97,18 +113,22 @@ def _validated_orders(spark, base_dir):
 
 
 def load_store_orders_job(spark, base_dir):
-    v = _validated_orders(spark, base_dir)
-    good = keep_where(v, F.col("row_written"), ["message_id", "row"])
-    return tables.load(good.select("message_id", "row.*"), f"{work_dir(spark, 'orders')}/store_orders")
+    """Every store order that validates, as a row of the table; orders that fail go to its error table."""
+    return load_store_orders(spark, base_dir, f"{work_dir(spark, 'orders')}/store_orders")
+
+
+def load_store_orders(spark, base_dir, path: str) -> DataFrame:
+    bad = keep_where(_orders(spark, base_dir), ~F.col("ok"))
+    undecoded = E.to_error_rows(bad, ORDERS_LINEAGE.source_code, J.utf8_text(F.col("payload")), F.col("error"), E.DECODE_ERROR)
+    return _load(_validated_orders(spark, base_dir).withColumn("refusal", F.lit(None).cast("string")), undecoded, path)
 
 
 def validated_load_job(spark, base_dir):
-    """Rows per outcome of validating and loading store orders."""
-    v = _validated_orders(spark, base_dir)
-    written = F.col("row_written") & F.col("refusal").isNull()
-    outcomes = F.filter(F.array(
-        F.when(written, F.lit("written")),
-        F.when(F.col("status") != C.STATUS_CLEAN, F.col("status")),
-        F.when(F.col("refusal").isNotNull(), F.lit(E.SINK_ERROR)),
-    ), lambda x: x.isNotNull())
-    return v.select(F.explode(outcomes).alias("outcome")).groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
+    """Load decoded store orders, refusing incomplete ones; report how many rows the table and its error table hold."""
+    return validated_load(spark, base_dir, f"{work_dir(spark, 'validated')}/store_orders")
+
+
+def validated_load(spark, base_dir, path: str) -> DataFrame:
+    written = _load(_validated_orders(spark, base_dir), None, path).select(F.lit("written").alias("outcome"))
+    failed = tables.read(spark, tables.errors_path(path)).select(F.col("error_type").alias("outcome"))
+    return written.union(failed).groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))

@@ -31,14 +31,23 @@ def sales_to_rows_job(spark, base_dir, load_time: str | None = None):
 
 
 def load_sales_json_job(spark, base_dir, load_time: str | None = None):
-    """Every valid record as a sales-table row (repeated bodies kept under their own ids)."""
-    return tables.load(sales_to_rows_job(spark, base_dir, load_time), f"{work_dir(spark, 'sales')}/sales_rows")
+    """Every valid record as a sales-table row (repeated bodies kept under their own ids); others go to its error table."""
+    return load_sales(spark, base_dir, f"{work_dir(spark, 'sales')}/sales_rows", load_time)
 
 
-def sales_json_errors_job(spark, base_dir):
+def load_sales(spark, base_dir, path: str, load_time: str | None = None) -> DataFrame:
+    return tables.load(sales_to_rows_job(spark, base_dir, load_time), path, _errors(spark, base_dir))
+
+
+def _errors(spark, base_dir) -> DataFrame:
     return S.sales_errors(_normalized(spark, base_dir)).select("record_id", "source_file", "reason")
 
 
+def sales_json_errors_job(spark, base_dir):
+    """Records that are no sale, with the reason, as the sales error table holds them."""
+    return tables.load(_errors(spark, base_dir), f"{work_dir(spark, 'sales')}/sales_rows_errors")
+
+
 def daily_store_sales_job(spark, base_dir):
     """Sales count and totals per day and store of the loaded rows."""
     rows = load_sales_json_job(spark, base_dir)

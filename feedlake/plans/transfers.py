@@ -373,25 +373,37 @@ def schema_drift_keys_job(spark, base_dir):
 
 # ---------------------------------------------------------------- layers and errors
 
+ERROR_ROW = ["message_id", "error_type", "table_id", "error", "table_row", "err_timestamp"]
+
+
 def load_trusted_transfers_job(spark, base_dir):
-    """Typed trusted-layer rows of every message that decodes, flattens and validates."""
-    return tables.load(TF.trusted_rows(outcomes(spark, base_dir)), f"{work_dir(spark, 'trusted')}/trusted_transfers")
+    """Typed trusted-layer rows of every message that decodes, flattens and validates; failures go to its error table."""
+    return load_layer(spark, base_dir, f"{work_dir(spark, 'trusted')}/trusted_transfers", TF.trusted_rows, TF.trusted_errors)
 
 
 def load_cleansed_transfers_job(spark, base_dir):
-    """Typed cleansed-layer rows (source shape, typed) of every message that validates."""
-    rows = TF.cleansed_rows(outcomes(spark, base_dir), keep=("message_id",))
-    return tables.load(rows, f"{work_dir(spark, 'cleansed')}/cleansed_transfers")
+    """Typed cleansed-layer rows (source shape, typed) of every message that validates; failures go to its error table."""
+    return load_layer(spark, base_dir, f"{work_dir(spark, 'cleansed')}/cleansed_transfers",
+                      lambda out: TF.cleansed_rows(out, keep=("message_id",)), TF.cleansed_errors)
+
+
+def load_layer(spark, base_dir, path: str, rows, errors) -> DataFrame:
+    """Store one layer's rows in the table ``path`` and its failures beside it, from one evaluation of the feed."""
+    out = outcomes(spark, base_dir).persist()
+    try:
+        return tables.load(rows(out), path, errors(out).select(*ERROR_ROW))
+    finally:
+        out.unpersist()
 
 
 def cleansed_error_rows_job(spark, base_dir):
-    return TF.cleansed_errors(outcomes(spark, base_dir)).select(
-        "message_id", "error_type", "table_id", "error", "table_row", "err_timestamp")
+    """The cleansed layer's failures, as its error table holds them."""
+    return tables.load(TF.cleansed_errors(outcomes(spark, base_dir)).select(*ERROR_ROW), f"{work_dir(spark, 'cleansed')}/cleansed_transfers_errors")
 
 
 def trusted_error_rows_job(spark, base_dir):
-    return TF.trusted_errors(outcomes(spark, base_dir)).select(
-        "message_id", "error_type", "table_id", "error", "table_row", "err_timestamp")
+    """The trusted layer's failures, as its error table holds them."""
+    return tables.load(TF.trusted_errors(outcomes(spark, base_dir)).select(*ERROR_ROW), f"{work_dir(spark, 'trusted')}/trusted_transfers_errors")
 
 
 def feed_statuses_job(spark, base_dir):
@@ -409,7 +421,8 @@ def hourly_error_counts_job(spark, base_dir):
 # ---------------------------------------------------------------- reports on trusted rows
 
 def _trusted(spark, base_dir) -> DataFrame:
-    return load_trusted_transfers_job(spark, base_dir)
+    """Trusted rows for a report, stored once so that the feed is not computed again by each of its steps."""
+    return tables.load(TF.trusted_rows(outcomes(spark, base_dir)), f"{work_dir(spark, 'trusted')}/trusted_transfers")
 
 
 def daily_product_transfer_quantity_job(spark, base_dir):

@@ -72,8 +72,19 @@ def read(spark: SparkSession, path: str, keep_batch: bool = False) -> DataFrame:
     return df if keep_batch else df.drop(BATCH_COLUMN)
 
 
-def load(frame: DataFrame, path: str) -> DataFrame:
-    """Create the table ``path``, append the rows of ``frame`` as its first batch and read it back."""
-    create_table(frame.sparkSession, path, frame.schema)
-    append_batch(frame, path, 0)
+def load(frame: DataFrame, path: str, errors: DataFrame | None = None) -> DataFrame:
+    """Append the rows of ``frame`` to the table ``path`` as its batch 0 and read it back; create it if it is missing.
+
+    ``errors``, the failures of the same load, go to a table beside it (``errors_path``). A repeated load adds nothing.
+    """
+    for rows, place in ((frame, path), (errors, errors_path(path))):
+        if rows is not None:
+            if not table_exists(frame.sparkSession, place):
+                create_table(frame.sparkSession, place, rows.schema)
+            append_batch(rows, place, 0)
     return read(frame.sparkSession, path)
+
+
+def errors_path(path: str) -> str:
+    """Where the failures of loads into the table ``path`` are stored."""
+    return f"{path}_errors"
