@@ -57,5 +57,5 @@ def current_state(events: DataFrame) -> DataFrame:
 def upsert_transfer_state_job(spark, base_dir):
     """Current state per transfer number, merged from the trusted events."""
     state = f"{work_dir(spark, 'transfer-state')}/events"
-    events = merge_events(None, transfer_events(TJ.load_trusted_transfers_job(spark, base_dir)))
+    events = merge_events(None, transfer_events(TJ._trusted(spark, base_dir)))
     return current_state(tables.load(events, state))

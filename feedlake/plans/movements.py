@@ -31,7 +31,7 @@ def status_periods(events: DataFrame) -> DataFrame:
 
 def transfer_status_history_job(spark, base_dir):
     """Every transfer's status periods, from a stored table of events."""
-    events = misc.transfer_events(TJ.load_trusted_transfers_job(spark, base_dir))
+    events = misc.transfer_events(TJ._trusted(spark, base_dir))
     return status_periods(tables.load(events, f"{work_dir(spark, 'status-history')}/events"))
 
 
@@ -75,7 +75,7 @@ def receipt_discrepancies(trusted: DataFrame) -> DataFrame:
 
 def transfer_receipt_discrepancies_job(spark, base_dir):
     """Stock lost or gained in transit."""
-    return receipt_discrepancies(TJ.load_trusted_transfers_job(spark, base_dir))
+    return receipt_discrepancies(TJ._trusted(spark, base_dir))
 
 
 def stock_position(counts: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -94,4 +94,4 @@ def stock_position(counts: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def current_stock_position_job(spark, base_dir):
     """Estimated stock on hand per location and product."""
-    return stock_position(batches.load_stock_counts_job(spark, base_dir), TJ.load_trusted_transfers_job(spark, base_dir))
+    return stock_position(batches.load_stock_counts_job(spark, base_dir), TJ._trusted(spark, base_dir))
