@@ -1,4 +1,4 @@
-"""Schema and state jobs."""
+"""The target tables' schemas, and trusted rows keyed by transfer."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from feedlake.plans import inputs
-from feedlake.plans import transfers as TJ
-from feedlake.session import work_dir
-from feedlake.sinks import tables
 from feedlake.sources.schemas import schema_rows
 
 
@@ -28,7 +25,7 @@ def plain_code(column: Column | str) -> Column:
 
 
 def transfer_events(trusted: DataFrame) -> DataFrame:
-    """Trusted rows keyed for the state table: one row per (transfer number, message)."""
+    """Trusted rows keyed by transfer number, one for each event."""
     return trusted.where(F.col("Ibt_Number").isNotNull()).select(
         plain_code("Ibt_Number").alias("transfer_number"),
         F.col("Base_Info.Message_ID").alias("message_id"),
@@ -37,25 +34,3 @@ def transfer_events(trusted: DataFrame) -> DataFrame:
         F.col("IBT_Status").alias("status"), F.col("Base_Info.Event_Type").alias("event_type"),
         F.col("Source_Location_Code").alias("source_location"),
         F.col("Destination_Location_Code").alias("destination_location"))
-
-
-def merge_events(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of events into the event state; merging a batch twice changes nothing."""
-    merged = batch if state is None else state.unionByName(batch)
-    return merged.distinct()  # a message that brought its own lineage may have no id
-
-
-def current_state(events: DataFrame) -> DataFrame:
-    """The latest event of each transfer (event time, then processing time, then message id)."""
-    order = F.struct(F.col("event_time"), F.col("processing_time"), F.col("message_id"))
-    latest = F.max_by(F.struct("status", "event_type", "source_location", "destination_location", "event_time"), order)
-    agg = events.groupBy("transfer_number").agg(latest.alias("l"), F.count(F.lit(1)).alias("events"))
-    return agg.select("transfer_number", "l.status", "l.event_type", "l.source_location", "l.destination_location",
-                      F.col("l.event_time").alias("last_event_time"), "events")
-
-
-def upsert_transfer_state_job(spark, base_dir):
-    """Current state per transfer number, merged from the trusted events."""
-    state = f"{work_dir(spark, 'transfer-state')}/events"
-    events = merge_events(None, transfer_events(TJ._trusted(spark, base_dir)))
-    return current_state(tables.load(events, state))

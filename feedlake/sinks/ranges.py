@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 FOLDER = "_replaced"  # readers of the table's rows skip names that begin with an underscore
 
+# The time and range of a replacement that covers all rows, also those without a time.
+ANY_TIME = "0"
+ALL_TIMES = datetime(1970, 1, 1), datetime(1970, 1, 2)
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,14 +46,15 @@ def _records(spark: SparkSession, path: str) -> list[dict]:
     return sorted((json.loads(row[0]) for row in spark.read.text(f"{path}/{FOLDER}/*").collect()), key=lambda r: r["number"])
 
 
-def commit(rows: DataFrame, path: str, batch_column: str, batch: int, time: str, start: datetime, end: datetime) -> None:
+def commit(rows: DataFrame, path: str, batch_column: str, batch: int, time: str, start: datetime, end: datetime, last: int | None = None) -> None:
     """Let ``batch`` stand for all that the table ``rows``, stored at ``path``, holds of [``start``, ``end``).
 
     ``time`` is the SQL expression of a row's time in microseconds. ``rows`` must show the table with its batch column and
-    without earlier replacements applied.
+    without earlier replacements applied. Batches of a live feed after ``last``, the newest one by default, are not replaced.
     """
     spark = rows.sparkSession
-    last = rows.where(F.col(batch_column) >= 0).agg(F.max(batch_column)).first()[0]
+    if last is None:
+        last = rows.where(F.col(batch_column) >= 0).agg(F.max(batch_column)).first()[0]
     record = {"number": len(_records(spark, path)), "batch": batch, "last": -1 if last is None else int(last),
               "time": time, "start": micros(start), "end": micros(end)}
     spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.text(f"{path}/{FOLDER}/{record['number']}")
@@ -58,10 +63,12 @@ def commit(rows: DataFrame, path: str, batch_column: str, batch: int, time: str,
 def current(rows: DataFrame, path: str, batch_column: str) -> DataFrame:
     """The rows that count: of valid batches, and not replaced since."""
     records = _records(rows.sparkSession, path)
+    # What came before a replacement of all rows no longer matters.
+    records = records[max((r["number"] for r in records if r["time"] == ANY_TIME), default=0):]
     batch = F.col(batch_column)
     valid: Column = (batch >= 0) | batch.isin([r["batch"] for r in records])
-    for record in records:
-        older = batch.between(0, record["last"]) | batch.isin([r["batch"] for r in records[:record["number"]]])
+    for number, record in enumerate(records):
+        older = batch.between(0, record["last"]) | batch.isin([r["batch"] for r in records[:number]])
         inside = F.expr(record["time"]).between(record["start"], record["end"] - 1)
         valid = valid & ~F.coalesce(older & inside, F.lit(False))
     return rows.where(valid)

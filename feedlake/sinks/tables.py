@@ -58,6 +58,13 @@ def replace_range(df: DataFrame, path: str, time: str, start: datetime, end: dat
     ranges.commit(_all_rows(df.sparkSession, path), path, BATCH_COLUMN, batch, f"unix_micros({time})", start, end)
 
 
+def replace_batches(df: DataFrame, path: str, last_batch: int) -> None:
+    """Put ``df`` in the place of all batches up to ``last_batch``; a run that is broken off changes nothing."""
+    batch = ranges.new_batch()
+    append_batch(df, path, batch)
+    ranges.commit(_all_rows(df.sparkSession, path), path, BATCH_COLUMN, batch, ranges.ANY_TIME, *ranges.ALL_TIMES, last_batch)
+
+
 def _schema(spark: SparkSession, path: str) -> StructType:
     return StructType.fromJson(json.loads(spark.read.text(f"{path}/{SCHEMA_FOLDER}").first()[0]))
 
