@@ -59,13 +59,8 @@ def _branch_status(status: Column, refusal: Column) -> Column:
     )
 
 
-def feed_outcomes(messages: DataFrame, feed: TransferFeed) -> DataFrame:
-    """One row per input message with both branches' results.
-
-    Columns: the envelope, ``ok``/``error`` of the decode, ``doc``; ``c_*`` for cleansed and
-    ``t_*`` for trusted (``row``, ``status``, ``error``, ``error_fields``, ``refusal``);
-    ``flat_ok``/``flat`` of the reshape; ``cleansed_status`` and ``trusted_status``.
-    """
+def cleansed_outcomes(messages: DataFrame, feed: TransferFeed) -> DataFrame:
+    """One row per input message with the results of the cleansed branch alone, named as in ``feed_outcomes``."""
     dec = decode_object(messages, feed.lineage).withColumnRenamed("error", "decode_error")
     cl = C.validate_rows(dec, feed.cleansed_fields, None, doc="doc")
     cl = cl.select(
@@ -73,8 +68,18 @@ def feed_outcomes(messages: DataFrame, feed: TransferFeed) -> DataFrame:
         F.col("row").alias("c_row"), F.col("status").alias("c_status"), F.col("error").alias("c_error"),
         F.col("error_fields").alias("c_error_fields"),
     )
-    cl = cl.withColumn("c_refusal", F.when(F.col("c_status").isin(C.STATUS_CLEAN, C.STATUS_TYPE_CAST),
-                                           E.sink_refusal(F.col("c_row"), feed.cleansed_fields)))
+    return cl.withColumn("c_refusal", F.when(F.col("c_status").isin(C.STATUS_CLEAN, C.STATUS_TYPE_CAST),
+                                             E.sink_refusal(F.col("c_row"), feed.cleansed_fields)))
+
+
+def feed_outcomes(messages: DataFrame, feed: TransferFeed) -> DataFrame:
+    """One row per input message with both branches' results.
+
+    Columns: the envelope, ``ok``/``error`` of the decode, ``doc``; ``c_*`` for cleansed and
+    ``t_*`` for trusted (``row``, ``status``, ``error``, ``error_fields``, ``refusal``);
+    ``flat_ok``/``flat`` of the reshape; ``cleansed_status`` and ``trusted_status``.
+    """
+    cl = cleansed_outcomes(messages, feed)
     fl = flatten_transfer_event(cl, doc="doc")
     tr = C.validate_rows(fl, feed.trusted_fields, feed.trusted_mapping, doc="flat")
     tr = tr.select(

@@ -17,6 +17,7 @@ from feedlake.functions import timestamps as T
 from feedlake.operators import conform as C
 from feedlake.operators import documents as D
 from feedlake.operators.decode import decode_object
+from feedlake.operators.drift import unknown_members
 from feedlake.operators.frames import keep_where
 from feedlake.operators.transfers import flatten_transfer_event
 from feedlake.plans import inputs
@@ -337,36 +338,7 @@ def schema_drift_keys_job(spark, base_dir):
     """Keys the cleansed schema does not know, by record path, with first sighting."""
     fields = read_table_fields(inputs.table(spark, base_dir, "table_fields"), TF.CLEANSED_TABLE)
     docs = _docs(spark, base_dir, with_lineage=True)
-
-    unknown_arrays = []
-
-    def walk(m: Column, flds, path: str):
-        names = [f.name for f in flds]
-        here = F.transform(F.filter(F.map_keys(m), lambda k: ~k.isin(names)),
-                           lambda k: F.struct(F.lit(path).alias("parent_path"), k.alias("key")))
-        unknown_arrays.append(F.coalesce(here, F.array().cast("array<struct<parent_path:string,key:string>>")))
-        for f in flds:
-            if not f.is_record:
-                continue
-            child_path = f.name if not path else f"{path}.{f.name}"
-            v = J.member(m, f.name)
-            if f.repeated:
-                objs = F.transform(J.as_array(v), lambda e: J.as_object(e))
-                nested = []
-                walk_list(objs, f.children, child_path, nested)
-            else:
-                walk(J.as_object(v), f.children, child_path)
-
-    def walk_list(objs: Column, flds, path: str, _acc):
-        names = [f.name for f in flds]
-        found = F.flatten(F.transform(objs, lambda o: F.coalesce(
-            F.transform(F.filter(F.map_keys(o), lambda k: ~k.isin(names)),
-                        lambda k: F.struct(F.lit(path).alias("parent_path"), k.alias("key"))),
-            F.array().cast("array<struct<parent_path:string,key:string>>"))))
-        unknown_arrays.append(F.coalesce(found, F.array().cast("array<struct<parent_path:string,key:string>>")))
-
-    walk(F.col("doc"), fields, "")
-    keys = docs.select("message_id", "publish_time", F.inline(F.array_distinct(F.concat(*unknown_arrays))))
+    keys = docs.select("message_id", "publish_time", F.inline(unknown_members(F.col("doc"), fields)))
     return keys.groupBy("parent_path", "key").agg(
         F.countDistinct("message_id").alias("messages"), F.min("publish_time").alias("first_seen"))
 

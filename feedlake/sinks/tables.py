@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType
 
 from feedlake.sinks import ranges
 
@@ -37,6 +37,29 @@ def create_table(spark: SparkSession, path: str, schema: StructType, folders: tu
     spark.createDataFrame([(full.json(),)], "value string").coalesce(1).write.text(f"{path}/{SCHEMA_FOLDER}")
 
 
+def widen_table(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Give the table the schema of wider rows: further columns, or further fields inside its records.
+
+    Rows stored before are null there. A schema that lacks something that the table holds is an error.
+    """
+    old = _schema(spark, path)
+    marks = {f.name: f.metadata for f in old}
+    new = StructType([*(StructField(f.name, f.dataType, f.nullable, marks.get(f.name)) for f in schema), old[BATCH_COLUMN]])
+    if not _covers(new, old):
+        raise ValueError(f"the new schema lacks fields of {path}")
+    if not _covers(old, new):
+        spark.createDataFrame([(new.json(),)], "value string").coalesce(1).write.mode("append").text(f"{path}/{SCHEMA_FOLDER}")
+
+
+def _covers(wide: DataType, narrow: DataType) -> bool:
+    """Whether ``wide`` has all fields of ``narrow``, with their types."""
+    if isinstance(narrow, ArrayType) and isinstance(wide, ArrayType):
+        return _covers(wide.elementType, narrow.elementType)
+    if isinstance(narrow, StructType) and isinstance(wide, StructType):
+        return all(f.name in wide.names and _covers(wide[f.name].dataType, f.dataType) for f in narrow)
+    return wide == narrow
+
+
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Append one batch to an existing table; replaying the same batch id replaces it."""
     spark = df.sparkSession
@@ -58,20 +81,26 @@ def replace_range(df: DataFrame, path: str, time: str, start: datetime, end: dat
     ranges.commit(_all_rows(df.sparkSession, path), path, BATCH_COLUMN, batch, f"unix_micros({time})", start, end)
 
 
-def replace_batches(df: DataFrame, path: str, last_batch: int) -> None:
-    """Put ``df`` in the place of all batches up to ``last_batch``; a run that is broken off changes nothing."""
+def replace_batches(df: DataFrame, path: str, last_batch: int | None = None) -> None:
+    """Put ``df`` in the place of all batches up to ``last_batch``, by default the newest; a run that is broken off changes nothing."""
     batch = ranges.new_batch()
     append_batch(df, path, batch)
     ranges.commit(_all_rows(df.sparkSession, path), path, BATCH_COLUMN, batch, ranges.ANY_TIME, *ranges.ALL_TIMES, last_batch)
 
 
 def _schema(spark: SparkSession, path: str) -> StructType:
-    return StructType.fromJson(json.loads(spark.read.text(f"{path}/{SCHEMA_FOLDER}").first()[0]))
+    # Tables only ever get wider, so the longest text is the newest.
+    return StructType.fromJson(json.loads(max((row[0] for row in spark.read.text(f"{path}/{SCHEMA_FOLDER}").collect()), key=len)))
 
 
 def _all_rows(spark: SparkSession, path: str) -> DataFrame:
     schema = _schema(spark, path)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*(F.col(quote(name)) for name in schema.names))
+
+
+def quote(name: str) -> str:
+    """A column's name as Spark takes it literally, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def read(spark: SparkSession, path: str, keep_batch: bool = False) -> DataFrame:

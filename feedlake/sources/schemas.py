@@ -8,7 +8,7 @@ small fixed configuration; reading them to the driver is bounded by their defini
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,17 @@ class Field:
         return self.mode.upper() == "REQUIRED"
 
 
+def path_of(parent: str, name: str) -> str:
+    """The dotted path of a field in the record ``parent``, which is empty at the top."""
+    return f"{parent}.{name}" if parent else name
+
+
+def widen(fields: tuple[Field, ...], added: dict[str, list[str]], parent: str = "") -> tuple[Field, ...]:
+    """The field tree with further nullable texts, given as names by the dotted path of their record."""
+    kept = tuple(replace(f, children=widen(f.children, added, path_of(parent, f.name))) if f.is_record else f for f in fields)
+    return kept + tuple(Field(name, "STRING") for name in sorted(added.get(parent, ())))
+
+
 _SCALAR_TYPES: dict[str, DataType] = {
     "STRING": StringType(),
     "INTEGER": LongType(),
