@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from feedlake.plans import inputs
-from feedlake.sources.schemas import schema_rows
+from feedlake.sources.schemas import type_texts
 
 
 def conform_to_table_job(spark, base_dir):
     """Each table's top-level fields with their nested Spark type text."""
-    rows = schema_rows(inputs.table(spark, base_dir, "table_fields"))
-    schema = StructType([StructField("table_name", StringType()), StructField("position", IntegerType()),
-                         StructField("field_name", StringType()), StructField("spark_type", StringType()),
-                         StructField("required", BooleanType())])
-    return spark.createDataFrame(rows, schema)
+    return type_texts(inputs.table(spark, base_dir, "table_fields")).orderBy("table_name", "position")
 
 
 def plain_code(column: Column | str) -> Column:

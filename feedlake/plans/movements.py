@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.plans import batches, misc
 from feedlake.plans import transfers as TJ
+from feedlake.plans.loads import SPLIT_AT
 from feedlake.session import work_dir
-from feedlake.sinks import tables
+from feedlake.sinks import merged, tables
 
 NO_YEAR = 9999  # the year of times that came without one
 QUANTITY = "decimal(38,0)"
@@ -29,10 +30,41 @@ def status_periods(events: DataFrame) -> DataFrame:
     return periods.select("transfer_number", "position", "status", "valid_from", following.alias("valid_to"), "events")
 
 
+def newest_periods(rows: DataFrame) -> DataFrame:
+    """Of each transfer, the periods that were made from the most events."""
+    most = F.max("known").over(Window.partitionBy("transfer_number"))
+    return rows.withColumn("most", most).where("known = most").drop("most").dropDuplicates(["transfer_number", "position"])
+
+
+def record_events(events: DataFrame, root: str, batch_id: int) -> None:
+    """Add a batch of ``misc.transfer_events`` to the history under ``root``, and correct the periods of the transfers in it.
+
+    Periods of other transfers are not computed again. Batches may come in any order, one after another, and the same batch
+    again changes nothing.
+    """
+    spark, path = events.sparkSession, f"{root}/events"
+    if not tables.table_exists(spark, path):
+        tables.create_table(spark, path, events.schema)
+    tables.append_batch(events, path, batch_id)
+    stored = tables.read(spark, path, keep_batch=True)
+    touched = stored.where(F.col(tables.BATCH_COLUMN) == batch_id).select("transfer_number").distinct()
+    periods = status_periods(stored.join(touched, "transfer_number", "left_semi"))
+    known = F.sum("events").over(Window.partitionBy("transfer_number"))
+    merged.merge_batch(periods.withColumn("known", known), f"{root}/periods", newest_periods, batch_id)
+
+
+def read_history(spark: SparkSession, root: str) -> DataFrame:
+    """The status periods of every transfer, as far as is known by now."""
+    return merged.read_merged(spark, f"{root}/periods", newest_periods).drop("known")
+
+
 def transfer_status_history_job(spark, base_dir):
-    """Every transfer's status periods, from a stored table of events."""
-    events = misc.transfer_events(TJ._trusted(spark, base_dir))
-    return status_periods(tables.load(events, f"{work_dir(spark, 'status-history')}/events"))
+    """Every transfer's status periods, recorded from two batches of trusted events, the later one first."""
+    root, events = work_dir(spark, "status-history"), misc.transfer_events(TJ._trusted(spark, base_dir))
+    early = F.coalesce(F.col("processing_time") < F.lit(SPLIT_AT).cast("timestamp"), F.lit(False))
+    for batch, rows in ((1, events.where(~early)), (0, events.where(early))):
+        record_events(rows, root, batch)
+    return read_history(spark, root)
 
 
 def latest_moves(trusted: DataFrame) -> DataFrame:

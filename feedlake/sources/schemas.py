@@ -129,25 +129,30 @@ def to_struct_type(fields: tuple[Field, ...]) -> StructType:
     return StructType([StructField(f.name, spark_type(f)) for f in fields])
 
 
-def spark_type_text(f: Field) -> str:
-    """Upper-case type text without spaces, e.g. ``STRUCT<a:BIGINT,b:ARRAY<STRING>>``."""
-    if f.is_record:
-        base = "STRUCT<" + ",".join(f"{c.name}:{spark_type_text(c)}" for c in f.children) + ">"
-    else:
-        base = _SCALAR_TYPES.get(f.type.upper(), StringType()).simpleString().upper()
-    return f"ARRAY<{base}>" if f.repeated else base
-
-
-def schema_rows(table_fields: DataFrame) -> list[tuple[str, int, str, str, bool]]:
-    """``(table_name, position, field_name, spark_type, required)`` per top-level field."""
-    out = []
-    names = [r.table_name for r in table_fields.select("table_name").distinct().collect()]
-    for table in sorted(names):
-        rows = (table_fields.where(F.col("table_name") == table)
-                .select("position", "field_path", "field_type", "field_mode")
-                .dropDuplicates(["field_path"]).collect())
-        tree = fields_from_rows([tuple(r) for r in rows])
-        positions = {r.field_path: r.position for r in rows}
-        for f in tree:
-            out.append((table, positions[f.name], f.name, spark_type_text(f), f.required))
-    return out
+def type_texts(table_fields: DataFrame) -> DataFrame:
+    """``(table_name, position, field_name, spark_type, required)`` of each top-level field of every table.
+
+    ``spark_type`` is upper-case type text without spaces, e.g. ``STRUCT<a:BIGINT,b:ARRAY<STRING>>``. It is put together level
+    by level, the deepest first. A field whose record is missing is an error.
+    """
+    scalar = F.coalesce(F.create_map(*(F.lit(x) for name, t in _SCALAR_TYPES.items() for x in (name, t.simpleString().upper())))[F.upper("field_type")],
+                        F.lit("STRING"))
+    names = F.split("field_path", r"\.")
+    fields = table_fields.dropDuplicates(["table_name", "field_path"]).select(
+        "table_name", "position", "field_path", F.array_join(F.slice(names, 1, F.size(names) - 1), ".").alias("parent"),
+        F.element_at(names, -1).alias("field_name"), F.size(names).alias("level"), scalar.alias("scalar"),
+        F.upper("field_type").isin("RECORD", "STRUCT").alias("is_record"), F.upper("field_mode").alias("mode"))
+    inner = None
+    for level in range(fields.agg(F.max("level")).first()[0] or 1, 0, -1):
+        here = fields.where(F.col("level") == level)
+        if inner is None:
+            here = here.withColumn("children", F.lit(None).cast("string"))
+        else:
+            here = here.join(inner, ["table_name", "field_path"], "full")
+        record = F.concat(F.lit("STRUCT<"), F.coalesce("children", F.lit("")), F.lit(">"))
+        single = F.when(F.col("level").isNull(), F.raise_error(F.concat(F.lit("no record "), "field_path"))).when(F.col("is_record"), record).otherwise(F.col("scalar"))
+        typed = here.withColumn("single", single).withColumn("spark_type", F.expr("if(mode = 'REPEATED', concat('ARRAY<', single, '>'), single)"))
+        member = F.struct("position", F.concat("field_name", F.lit(":"), "spark_type").alias("text"))
+        inner = typed.groupBy("table_name", F.col("parent").alias("field_path")).agg(
+            F.array_join(F.array_sort(F.collect_list(member))["text"], ",").alias("children"))
+    return typed.select("table_name", "position", "field_name", "spark_type", F.coalesce(F.col("mode") == "REQUIRED", F.lit(False)).alias("required"))

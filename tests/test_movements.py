@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake.plans import misc, movements
+from feedlake.session import work_dir
 
 TRUSTED = ("Ibt_Number string, IBT_Status string, Source_Location_Code string, Destination_Location_Code string, "
            "Order_Line array<struct<Product_Code:string,Quantity:long>>, type string, at string, id string")
@@ -35,6 +36,14 @@ def test_status_periods(trusted):
     assert all(day(a.valid_to) == day(b.valid_from) for a, b in zip(found[:2], found[1:3]))
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1, 0), (1, 2, 0, 2)])
+def test_late_events_correct_stored_periods(spark, trusted, order):
+    events, root = misc.transfer_events(trusted), work_dir(spark, "test-history")
+    for batch in order:
+        movements.record_events(events.where(F.col("message_id").cast("int") % 3 == batch), root, batch)
+    assert sorted(map(str, movements.read_history(spark, root).collect())) == sorted(map(str, movements.status_periods(events).collect()))
+
+
 def test_discrepancies(trusted):
     found = {(r.transfer_number, r.product_code): (int(r.dispatched), int(r.received), int(r.difference)) for r in movements.receipt_discrepancies(trusted).collect()}
     assert found == {("T1", "p"): (6, 4, -2), ("T1", "r"): (0, 1, 1)}
