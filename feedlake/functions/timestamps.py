@@ -1,9 +1,10 @@
 """Mixed-format date-time text to UTC instants, as built-in column expressions.
 
-Producers send date-times in many spellings. A value is read with the first pattern of
-``TIMESTAMP_PATTERNS`` that matches a *prefix* of the text (anything after the match is
-ignored), with strict field ranges and calendar checks, in UTC unless the text carries a
-zone. The parse keeps these consequences of prefix matching:
+Producers send date-times in many spellings: ``yyyy-MM-dd`` or ``dd/MM/yyyy``, alone or with a
+time of day down to minutes, seconds or milliseconds after ``T`` or a space, and ``dd-MMM``. A
+value is read with the first of 21 patterns, the longer ones first, that matches a *prefix* of the
+text (anything after the match is ignored), with strict field ranges and calendar checks, in UTC
+unless the text carries a zone. The parse keeps these consequences of prefix matching:
 
 * the fraction after the seconds is a count of milliseconds (``.5`` is 5 ms) and a value
   above 999 makes every millisecond pattern fail, so a seconds pattern drops the fraction;
@@ -30,31 +31,6 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.json import let
 
-# The accepted date-time patterns, in the order they are tried (first prefix match wins).
-TIMESTAMP_PATTERNS = [
-    "yyyy-MM-dd'T'HH24:mm:ss.SSS'Z'",
-    "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'",
-    "yyyy-MM-dd HH:mm:ss.SSS z",
-    "dd/MM/yyyy'T'HH24:mm:ss.SSS'Z'",
-    "dd/MM/yyyy'T'HH:mm:ss.SSS'Z'",
-    "yyyy-MM-dd'T'HH:mm:ss.SSS",
-    "yyyy-MM-dd HH:mm:ss.SSS",
-    "dd/MM/yyyy'T'HH:mm:ss.SSS",
-    "dd/MM/yyyy HH:mm:ss.SSS",
-    "yyyy-MM-dd'T'HH:mm:ss'Z'",
-    "dd/MM/yyyy'T'HH:mm:ss'Z'",
-    "yyyy-MM-dd'T'HH:mm:ssZ",
-    "yyyy-MM-dd'T'HH:mm:ssXXX",
-    "yyyy-MM-dd HH:mm:ss",
-    "dd/MM/yyyy HH:mm:ss",
-    "dd/MM/yyyy'T'HH:mm:ss",
-    "yyyy-MM-dd'T'HH:mm:ss",
-    "yyyy-MM-dd'T'HH:mm",
-    "yyyy-MM-dd",
-    "dd/MM/yyyy",
-    "dd-MMM",
-]
-
 # Zone abbreviations accepted after a time, with their fixed offsets from UTC in minutes.
 ZONE_OFFSETS = {
     "UTC": 0, "GMT": 0, "WET": 0, "WEST": 60, "CET": 60, "CEST": 120, "EET": 120,
@@ -251,7 +227,7 @@ def _parse_struct(text: Column) -> Column:
 
 
 def parse_mixed(text: Column) -> ParsedTime:
-    """Parse text with ``TIMESTAMP_PATTERNS`` (first prefix match wins), no sentinel.
+    """Parse text with the first pattern that matches a prefix of it, no sentinel.
 
     One regular-expression pass extracts every field; cheap boolean tests then pick the
     first pattern whose literals, field ranges, calendar date and zone all hold, and one

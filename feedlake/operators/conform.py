@@ -77,75 +77,55 @@ class Mapping:
         return len(self.pairs)
 
 
-_DEFERRED_TYPES = ("TIMESTAMP", "DATE")
+_TIME_TYPES = ("TIMESTAMP", "DATE")
 
 
-def _level(m: Column, fields: tuple[Field, ...], mapping: Mapping | None,
-           path: tuple[str, ...] = (), deferred: list | None = None) -> Column:
-    """Conform one object level. Returns STRUCT<v, e ARRAY<STRING>, f BOOLEAN, n INT>."""
-    values, errors, fatals, counts = [], [], [], []
-    names = [f.name for f in fields]
+def _level(m: Column, fields: tuple[Field, ...], mapping: Mapping | None) -> Column:
+    """Conform one object inside a list. Returns STRUCT<v, e ARRAY<STRING>, f BOOLEAN>."""
+    results = {}
     for fld in fields:
         keys = mapping.sources_of(fld.name) if mapping is not None else [fld.name]
         if not keys:
-            values.append(F.lit(None).cast(spark_type(fld)).alias(fld.name))
             continue
         # The winning source key: the last listed key that is present.
         winner_key = F.coalesce(*[F.when(J.has_key(m, k), F.lit(k)) for k in reversed(keys)])
         winner_val = F.coalesce(*[F.when(J.has_key(m, k), J.member(m, k)) for k in reversed(keys)])
-        res = let(F.struct(winner_key.alias("k"), winner_val.alias("v")),
-                  _field_body(fld, mapping, path + (fld.name,), deferred))
-        values.append(res["v"].alias(fld.name))
-        errors.append(res["e"])
-        fatals.append(res["f"])
-        counts.append(F.when(winner_key.isNotNull(), 1).otherwise(0))
-    # Keys with no field at this level.
-    if mapping is None:
-        unknown = F.filter(F.map_keys(m), lambda k: ~k.isin(names))
-    else:
-        known_cols = set(names)
-        stray = [k for k, c in mapping.pairs if c not in known_cols]
-        unknown = F.filter(F.map_keys(m), lambda k: k.isin(stray)) if stray else _no_errors()
-    all_errors = F.concat(F.coalesce(unknown, _no_errors()), *errors) if errors else F.coalesce(unknown, _no_errors())
-    fatal = F.lit(False)
-    for f in fatals:
-        fatal = fatal | f
-    n = F.lit(0)
-    for c in counts:
-        n = n + c
-    return F.struct(F.struct(*values).alias("v"), all_errors.alias("e"), fatal.alias("f"), n.alias("n"))
+        results[fld.name] = let(F.struct(winner_key.alias("k"), winner_val.alias("v")), _field_body(fld, mapping))
+
+    def assemble(found: Column) -> Column:
+        values, errors, fatal = [], [_unknown_keys(m, fields, mapping)], F.lit(False)
+        for fld in fields:
+            if fld.name in results:
+                values.append(found[fld.name]["v"].alias(fld.name))
+                errors.append(found[fld.name]["e"])
+                fatal = fatal | found[fld.name]["f"]
+            else:
+                values.append(F.lit(None).cast(spark_type(fld)).alias(fld.name))
+        return F.struct(F.struct(*values).alias("v"), F.concat(*errors).alias("e"), fatal.alias("f"))
 
+    # Bound once: each result is used three times.
+    return let(F.struct(*(result.alias(name) for name, result in results.items())), assemble)
 
-def _field_body(fld: Field, mapping: Mapping | None, path: tuple[str, ...], deferred: list | None):
+
+def _field_body(fld: Field, mapping: Mapping | None):
     def body(w):
-        return _field(w["k"], w["v"], fld, mapping, path, deferred)
+        return _field(w["k"], w["v"], fld, mapping)
 
     return body
 
 
-def _field(key: Column, v: Column, fld: Field, mapping: Mapping | None,
-           path: tuple[str, ...] = (), deferred: list | None = None) -> Column:
-    """Conform one present-or-missing value. Returns STRUCT<v, e, f>.
-
-    TIMESTAMP and DATE leaves outside lists are deferred when ``deferred`` is given: the
-    value carries ``STRUCT<text, key>`` and the times are parsed afterwards in staged
-    projections (see ``conform``), which keeps the per-row plan small.
-    """
+def _field(key: Column, v: Column, fld: Field, mapping: Mapping | None) -> Column:
+    """Conform one present-or-missing value. Returns STRUCT<v, e, f>."""
     present = v.isNotNull()
     if fld.repeated:
         return _repeated(key, v, fld, mapping)
     if fld.is_record:
-        child = J.as_object(v)
-        sub = let(child, lambda cm: F.when(cm.isNotNull(), _level(cm, fld.children, mapping, path, deferred)))
-        fatal = present & child.isNull()
-        return F.struct(sub["v"].alias("v"), F.coalesce(sub["e"], _no_errors()).alias("e"), fatal.alias("f"))
-    if deferred is not None and fld.type.upper() in _DEFERRED_TYPES:
-        deferred.append((path, fld.type.upper()))
-        return F.struct(
-            F.struct(J.text_of(v).alias("text"), key.alias("key")).alias("v"),
-            F.when(present & J.text_of(v).isNull(), F.array(key)).otherwise(_no_errors()).alias("e"),
-            F.lit(False).alias("f"),
-        )
+        def inner(sub: Column) -> Column:
+            return F.struct(sub["v"].cast(spark_type(fld)).alias("v"), F.coalesce(sub["e"], _no_errors()).alias("e"),
+                            F.coalesce(sub["f"], present).alias("f"))
+
+        # Without an object there is no result, which is fatal if a value is there.
+        return let(let(J.as_object(v), lambda o: F.when(o.isNotNull(), _level(o, fld.children, mapping))), inner)
     cast = coerce.cast_text(J.text_of(v), fld.type)
 
     def finish(c):
@@ -207,22 +187,6 @@ def _repeated(key: Column, v: Column, fld: Field, mapping: Mapping | None) -> Co
     )
 
 
-def conform_columns(doc: Column, fields: tuple[Field, ...], mapping: Mapping | None = None,
-                    deferred: list | None = None) -> Column:
-    """STRUCT<row, fatal, error_fields, set_columns> for an opened document column."""
-
-    def finish(r):
-        fatal = F.coalesce(r["f"], F.lit(False))
-        return F.struct(
-            F.when(~fatal, r["v"]).alias("row"),
-            fatal.alias("fatal"),
-            F.when(fatal, _no_errors()).otherwise(F.array_sort(r["e"])).alias("error_fields"),
-            r["n"].cast("int").alias("set_columns"),
-        )
-
-    return let(_level(doc, fields, mapping, (), deferred), finish)
-
-
 def _unknown_keys(m: Column, fields: tuple[Field, ...], mapping: Mapping | None) -> Column:
     names = [f.name for f in fields]
     if mapping is None:
@@ -296,7 +260,7 @@ def _conform_steps(fields: tuple[Field, ...], mapping: Mapping | None, doc: str)
             out = out.withColumns(maps)
     scalars = [(nid, f) for nid, f, _, _ in nodes if not f.is_record and not f.repeated]
     out = out.withColumns({f"_c{nid}_t": J.text_of(F.col(f"_c{nid}_v"), bind=False) for nid, _ in scalars})
-    times = [(nid, f) for nid, f in scalars if f.type.upper() in _DEFERRED_TYPES]
+    times = [(nid, f) for nid, f in scalars if f.type.upper() in _TIME_TYPES]
     if times:
         out = timestamps.with_parsed(out, {f"_c{nid}_x": F.col(f"_c{nid}_t") for nid, _ in times})
         dates = {f"_c{nid}_x": timestamps.utc_date(F.col(f"_c{nid}_x")) for nid, f in times if f.type.upper() == "DATE"}
@@ -304,7 +268,7 @@ def _conform_steps(fields: tuple[Field, ...], mapping: Mapping | None, doc: str)
             out = out.withColumns(dates)
     typed = {}
     for nid, f in scalars:
-        if f.type.upper() in _DEFERRED_TYPES:
+        if f.type.upper() in _TIME_TYPES:
             continue
         typed[f"_c{nid}_x"] = coerce.cast_text(F.col(f"_c{nid}_t"), f.type, bind=False).value.cast(spark_type(f))
     for nid, f, _, _ in nodes:

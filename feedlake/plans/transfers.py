@@ -22,6 +22,7 @@ from feedlake.operators.frames import keep_where
 from feedlake.operators.transfers import flatten_transfer_event
 from feedlake.plans import inputs
 from feedlake.plans import transfer_feed as TF
+from feedlake.plans.misc import plain_code
 from feedlake.session import work_dir
 from feedlake.sinks import tables
 from feedlake.sources.schemas import read_table_fields
@@ -55,11 +56,6 @@ def _real_time(ts: Column) -> Column:
     return ts.isNotNull() & (F.unix_micros(ts) < F.lit(_YEAR_9999_US))
 
 
-def _clean_code(c: Column) -> Column:
-    """Surrounding white space removed, upper-cased; null stays null."""
-    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
-
-
 # ---------------------------------------------------------------- decode and lineage
 
 def decode_object_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -416,9 +412,9 @@ def location_flow_daily_job(spark, base_dir):
     created = t.where((F.col("Base_Info.Event_Type") == "CREATED") & F.col("Ibt_Number").isNotNull() & _real_time(evt))
     return created.groupBy(
         T.utc_date(evt).alias("day"),
-        _clean_code(F.col("Source_Location_Code")).alias("source_location"),
-        _clean_code(F.col("Destination_Location_Code")).alias("destination_location"),
-    ).agg(F.countDistinct(_clean_code(F.col("Ibt_Number"))).alias("transfers"))
+        plain_code(F.col("Source_Location_Code")).alias("source_location"),
+        plain_code(F.col("Destination_Location_Code")).alias("destination_location"),
+    ).agg(F.countDistinct(plain_code(F.col("Ibt_Number"))).alias("transfers"))
 
 
 def transfer_cycle_times_job(spark, base_dir):
@@ -427,7 +423,7 @@ def transfer_cycle_times_job(spark, base_dir):
     evt = F.col("Base_Info.Event_Date_Time")
     et = F.col("Base_Info.Event_Type")
     rows = t.where(F.col("Ibt_Number").isNotNull() & _real_time(evt))
-    agg = rows.groupBy(_clean_code(F.col("Ibt_Number")).alias("transfer_number")).agg(
+    agg = rows.groupBy(plain_code(F.col("Ibt_Number")).alias("transfer_number")).agg(
         F.min(F.when(et == "CREATED", evt)).alias("created_at"),
         F.max(F.when(et == "RECEIVED", evt)).alias("received_at"))
     agg = agg.where(F.col("created_at").isNotNull() & F.col("received_at").isNotNull())
@@ -464,7 +460,7 @@ def approx_distinct_products_per_location_job(spark, base_dir):
     location costs no more shuffle than a quiet one.
     """
     t = _trusted(spark, base_dir)
-    lines = t.select(_clean_code(F.col("Source_Location_Code")).alias("source_location"),
+    lines = t.select(plain_code(F.col("Source_Location_Code")).alias("source_location"),
                      F.explode_outer("Order_Line").alias("l"))
     return lines.groupBy("source_location").agg(
         F.approx_count_distinct(F.col("l.Product_Code"), 0.01).cast("bigint").alias("products"))

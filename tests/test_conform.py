@@ -56,3 +56,11 @@ def test_values_and_messages(spark):
     assert [x.qty for x in rows[3].row.lines] == [5, None]
     mapped = validate_rows(df.limit(3), FIELDS, Mapping((("k", "id"), ("k2", "id")))).collect()
     assert mapped[2].error == "No rows parsed. Properties amount: 2, fields amount: 5"
+
+
+@pytest.mark.parametrize(("inner", "status"), [('{"x":{"k":1}}', "clean"), ('{"x":{"k":"a"}}', "Type cast Error"), ('{"x":5}', "Schema Mismatch"), ("5", "Schema Mismatch")])
+def test_records_inside_list_elements(spark, inner, status):
+    fields = fields_from_rows([(1, "id", "INTEGER", "NULLABLE"), (2, "lines", "RECORD", "REPEATED"), (3, "lines.r", "RECORD", "NULLABLE"),
+                               (4, "lines.r.x", "RECORD", "NULLABLE"), (5, "lines.r.x.k", "INTEGER", "NULLABLE")])
+    df = spark.createDataFrame([(f'{{"id":1,"lines":[{{}},{{"r":{inner}}}]}}',)], "t string").select(J.parse_object(F.col("t")).alias("doc"))
+    assert validate_rows(df, fields).first().status == status
