@@ -45,6 +45,12 @@ def test_every_document_is_a_row_or_a_failure(spark, small_dir, load, table, dec
     assert sum(r.error_type == E.DECODE_ERROR for r in failed) == sum(not r.ok for r in documents)
 
 
+def test_counts_are_kept_without_their_message(spark, small_dir):
+    """A message can hold thousands of counts; with a copy of its payload for each, they do not fit in memory."""
+    validated, _ = batches._validated_counts(spark, small_dir)
+    assert not {"payload", "attributes"} & set(validated.columns)
+
+
 def test_each_sales_record_is_a_sale_or_an_error(spark, small_dir):
     path = f"{work_dir(spark, 'test-loads')}/sales"
     good = [r.record_id for _ in range(2) for r in sales.load_sales(spark, small_dir, path).collect()]
