@@ -124,3 +124,17 @@ def test_date_after_utc_conversion(spark):
     rows = df.select(timestamps.coerce_date(F.col("t")).alias("d")).collect()
     assert rows[0].d == dt.date(2026, 3, 4)
     assert rows[1].d == dt.date(9999, 1, 2)
+
+
+def test_usual_times_need_no_full_parse(spark):
+    """Usual spellings are read field by field, to the same instant as by the full parser; all others are left to it."""
+    usual = ["2026-03-01T07:04:15.452Z", "2026-03-01T07:04:15.5", "2026-03-01T07:04:15Z", "2026-03-01T07:04:15+05:30", "2026-03-01T07:04:15-0330",
+             "2026-03-01T07:04", "2026-03-01 07:04:15.452 IST", "2026-03-01 07:04:15", "1970-05-06", "29/02/2024", "01/03/2026T07:04:15.452Z", "01/03/2026 07:04:15"]
+    other = ["2026-02-30", "2026-03-01T24:00:00", "2026-03-01 07:04", "2026-03-01T07:04:15.1000", "2026-03-01 07:04:15.452 XYZ", "2026-3-1", "05-MAR", "N/A", ""]
+    df = spark.createDataFrame([(t,) for t in usual + other], "t string")
+    full = timestamps.parse_mixed(F.col("t"))
+    df = df.select("t", timestamps._plain_instant(F.col("t")).alias("plain"), full.instant.alias("full"), timestamps.apply_sentinel(full).alias("final"))
+    rows = timestamps.with_parsed(df, {"staged": F.col("t")}).collect()
+    assert {r.t for r in rows if r.plain is not None} == set(usual)
+    assert all(r.plain == r.full for r in rows if r.plain is not None)
+    assert all(r.staged == r.final for r in rows)
