@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake.functions import json as J
+from feedlake.operators import conform
 from feedlake.operators.conform import Mapping, validate_rows
 from feedlake.sources.schemas import fields_from_rows
 
@@ -64,3 +65,23 @@ def test_records_inside_list_elements(spark, inner, status):
                                (4, "lines.r.x", "RECORD", "NULLABLE"), (5, "lines.r.x.k", "INTEGER", "NULLABLE")])
     df = spark.createDataFrame([(f'{{"id":1,"lines":[{{}},{{"r":{inner}}}]}}',)], "t string").select(J.parse_object(F.col("t")).alias("doc"))
     assert validate_rows(df, fields).first().status == status
+
+
+@pytest.mark.parametrize("mapping", [None, Mapping((("sku", "sku"), ("qty", "qty"), ("cost", "cost"), ("elsewhere", "id")))])
+def test_usual_list_elements_read_as_in_full(spark, mapping):
+    fields = fields_from_rows([(1, "sku", "STRING", "NULLABLE"), (2, "qty", "INTEGER", "NULLABLE"), (3, "cost", "NUMERIC", "NULLABLE")])
+    elements = ['{"sku":"a","qty":3,"cost":1.50}', '{"qty":"+07","cost":"-0.5"}', '{"sku":12.0,"cost":6.8942e+02}', '{"sku":true,"cost":-0}', "{}",
+                '{"sku":"{\\"qty\\":1}","note":"x"}', '{"sku":"a\\"b\\\\","other":null,"more":{"x":1}}', '{"qty":" 7"}', '{"qty":1.0}', '{"qty":null}', '{"cost":"-.5"}',
+                '{"sku":[1]}', '{"cost":0.1234567899}', '{"cost":5.}', '{"cost":"5."}', '{"cost":"."}', '{"cost":1e-3}', '{"cost":12345678901234567890e9}',
+                '{"qty":9223372036854775808}', '{"elsewhere":1,"sku":"\\u00e9"}', '"{\\"qty\\":1}"', "5", "null", '[{"qty":1}]']
+
+    def in_full(e):
+        return J.let(J.as_object(e), lambda o: F.when(o.isNotNull(), conform._level(o, fields, mapping)))
+
+    df = spark.createDataFrame([(e,) for e in elements], "t string").withColumn("e", J.parse_value(F.col("t"))).repartition(2)
+    both = df.select("t", conform._usual_element(F.col("e"), fields, mapping, in_full).alias("found"), in_full(F.col("e")).alias("expected"))
+    rows = both.collect()
+    assert len(rows) == len(elements)
+    assert [(r.t, r.found) for r in rows] == [(r.t, r.expected) for r in rows]
+    read = df.select("t", conform._usual_element(F.col("e"), fields, mapping, lambda e: F.lit(None)).alias("found")).where("found IS NOT NULL")
+    assert {r.t for r in read.collect()} >= set(elements[:5])
