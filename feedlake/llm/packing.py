@@ -9,6 +9,7 @@ k * width and any run can be unpacked alone, with numpy.
 from __future__ import annotations
 
 import json
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -46,6 +47,10 @@ def unpack(data: bytes, width: int, start: int, count: int) -> np.ndarray:
     return bits.reshape(count, width) @ (np.uint32(1) << np.arange(width, dtype=np.uint32))
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Words(dict):
     """Ids of lower-cased words, packed as 32-bit integers and made when first asked for.
 
@@ -71,27 +76,30 @@ class _Words(dict):
         text = word.decode()
         if len(word) > 1 and word[-1:] in (b".", b",") and word[-2:-1].isalnum():
             ids = self[word[:-1]] + self[word[-1:]]
-        elif text.isalpha() and max(text) < "\u0100":  # one piece, and no letters to compose
-            ids = np.array([token.id for token in self.model.tokenize(text.lower().translate(self.spelling))], "<u4").tobytes()
+        elif text.isalpha() and (text.isascii() or max(text) < "\u0100"):  # one piece, and no letters to compose
+            spelt = text if text.isascii() else text.lower().translate(self.spelling)
+            ids = _packed([token.id for token in self.model.tokenize(spelt)])
         else:
             ids = self.whole(text)
         self[word] = ids
         return ids
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text. Each distinct word of a stretch of texts is looked up once."""
         for first, words in split_words(texts, lower=True, size=2 << 20):
             _, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-            known = [self[words.data[a:b].tobytes().lower()] for a, b in zip(words.starts[example], words.ends[example])]
-            counts = np.array([len(x) // 4 for x in known], np.int64)
+            data = words.data.tobytes()
+            lowered = data.lower()
+            known = [self[lowered[a:b]] for a, b in zip(words.starts[example].tolist(), words.ends[example].tolist())]
+            counts = np.fromiter(map(len, known), np.int64, len(known)) // 4
             begins = np.cumsum(counts) - counts
             table = np.frombuffer(b"".join(known), "<u4")
             ends = np.concatenate([[0], np.cumsum(counts[which])])
             ids = table[np.arange(ends[-1]) - np.repeat(ends[:-1] - begins[which], counts[which])]
-            marked = words.data.tobytes().find(b"<|") >= 0
+            marked = b"<|" in data
             for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
                 text = texts[first + i].as_py() if marked else None
                 if text and "<|" in text:  # may name a special token, whose letters count as they are
